@@ -65,19 +65,23 @@ def fact_rows(
     dims: Dimensions,
     existing: DataFrame | None = None,
     discount_kind: str = "amount",
+    carry: tuple[str, ...] = (),
+    resolved_orders: DataFrame | None = None,
 ) -> DataFrame:
     """New fact rows for ``details`` without their surrogate key.
 
     Lines whose id is already in ``existing`` are skipped; a NULL id is never
     found there. Lines without a header, product or customer are dropped;
-    several matches multiply a line.
+    several matches multiply a line. ``carry`` names extra line columns to pass
+    through after the fact columns; ``resolved_orders`` may supply the output of
+    :func:`resolve_order_keys` when several loads share it.
     """
     lines = new_rows_only(details, existing, "sales_order_detail_id").select(
         "sales_order_id", "sales_order_detail_id", "product_id",
         clean_tracking_number("carrier_tracking_number").alias("carrier_tracking_number"),
-        "order_qty", "unit_price", "unit_price_discount",
+        "order_qty", "unit_price", "unit_price_discount", *carry,
     )
-    orders = resolve_order_keys(headers, dims)
+    orders = resolved_orders if resolved_orders is not None else resolve_order_keys(headers, dims)
     joined = lines.join(orders, "sales_order_id", "inner")
     joined = lookup_key(joined, dims.product, "product_id", "product_id", "product_key", True)
     return joined.select(
@@ -92,6 +96,7 @@ def fact_rows(
         F.col("freight").cast("decimal(19,4)").alias("freight"),
         F.col("tax_amt").cast("decimal(19,4)").alias("tax_amt"),
         "total_due",
+        *carry,
     )
 
 
@@ -124,7 +129,11 @@ def with_order_year(fact: DataFrame) -> DataFrame:
 
 
 def rejected_order_lines(
-    details: DataFrame, headers: DataFrame, products: DataFrame, customers: DataFrame
+    details: DataFrame,
+    headers: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Order lines a fact load drops, with the first reason that applies.
 
@@ -156,7 +165,7 @@ def rejected_order_lines(
         .distinct()
         .withColumn("_product_known", F.lit(True))
     )
-    lines = details.select("sales_order_detail_id", "sales_order_id", "product_id")
+    lines = details.select("sales_order_detail_id", "sales_order_id", "product_id", *carry)
     judged = lines.join(order_status, "sales_order_id", "left").join(
         broadcast_if_small(known_products),
         lines["product_id"] == known_products["_prod"],
@@ -176,6 +185,7 @@ def rejected_order_lines(
             "product_id",
             F.when(F.col("_has_header").isNotNull(), F.col("customer_id")).alias("customer_id"),
             "reason",
+            *carry,
         )
     )
 
