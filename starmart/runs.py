@@ -32,6 +32,7 @@ from starmart.schemas import FACT_COLUMNS
 from starmart.session import new_run_folder
 from starmart.sources import extract as X
 from starmart.sources.feeds import read_feeds, scan_source
+from starmart.streaming import feeds as ST
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -509,3 +510,51 @@ def order_subtotal_mismatch(spark, source_dir):
 def price_anomaly_lines(spark, source_dir):
     return FR.price_anomaly_lines(scan_source(spark, source_dir, "order_detail"),
                                   scan_source(spark, source_dir, "product"))
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_folders(spark: SparkSession, label: str) -> ST.StreamFolders:
+    return ST.StreamFolders(new_run_folder(spark, label))
+
+
+def _feed_file(source_dir: str, feed: str) -> ST.FeedFiles:
+    return ST.FeedFiles(source_dir.rstrip("/"), f"{feed}.parquet")
+
+
+def stream_dedup_order_lines(spark, source_dir):
+    return ST.dedup_order_lines(spark, _feed_file(source_dir, "order_detail"),
+                                _stream_folders(spark, "stream_dedup"))
+
+
+def stream_late_line_alerts(spark, source_dir):
+    return ST.late_line_alerts(spark, _feed_file(source_dir, "order_detail"),
+                               scan_source(spark, source_dir, "order_header"),
+                               _stream_folders(spark, "stream_late_alerts"))
+
+
+def stream_daily_line_revenue(spark, source_dir):
+    return ST.daily_line_revenue(spark, _feed_file(source_dir, "order_detail"),
+                                 scan_source(spark, source_dir, "order_header"),
+                                 _stream_folders(spark, "stream_daily_revenue"))
+
+
+def stream_customer_order_totals(spark, source_dir):
+    return ST.customer_order_totals(spark, _feed_file(source_dir, "order_header"),
+                                    _stream_folders(spark, "stream_customer_totals"))
+
+
+def stream_extract_ingest(spark, source_dir):
+    return ST.ingest_extract(spark, _feed_file(source_dir, "detail_extract"),
+                             _stream_folders(spark, "stream_extract"))
+
+
+def stream_fact_load(spark, source_dir):
+    star = _star(spark, source_dir)
+    dims = Dimensions(star.dim_customer.checkpoint(), star.dim_product.checkpoint(),
+                      star.dim_sales_person.checkpoint(), star.dim_territory.checkpoint())
+    f = star.feeds
+    return ST.continuous_fact_load(
+        spark, _feed_file(source_dir, "order_detail"), f["order_header"], dims, f["product"],
+        f["individual_customer"], _stream_folders(spark, "stream_fact"),
+    )
