@@ -17,11 +17,13 @@ from starmart.operators import checks as K
 from starmart.operators.components import connected_components
 from starmart.operators.ordering import assign_surrogate_keys as _assign_keys
 from starmart.operators.upsert import upsert_changes, upsert_scd1 as _upsert
+from starmart.plans import approximate as AP
 from starmart.plans import baskets as BA
 from starmart.plans import calendar_marks as CM
 from starmart.plans import customers as CU
 from starmart.plans import dimensions as D
 from starmart.plans import feed_reports as FR
+from starmart.plans import models as MO
 from starmart.plans import reports as R
 from starmart.plans import warehouse as W
 from starmart.plans.facts import Dimensions
@@ -558,3 +560,52 @@ def stream_fact_load(spark, source_dir):
         spark, _feed_file(source_dir, "order_detail"), f["order_header"], dims, f["product"],
         f["individual_customer"], _stream_folders(spark, "stream_fact"),
     )
+
+
+# ------------------------------------------------------------------ approximate figures
+
+def approx_distinct_customers_monthly(spark, source_dir):
+    return AP.approx_distinct_customers_monthly(scan_source(spark, source_dir, "order_header"))
+
+
+def approx_order_value_quantiles(spark, source_dir):
+    return AP.approx_order_value_quantiles(scan_source(spark, source_dir, "order_header"))
+
+
+def heavy_hitter_products(spark, source_dir):
+    return AP.heavy_hitter_products(scan_source(spark, source_dir, "order_detail"))
+
+
+def approx_revenue_by_territory_sample(spark, source_dir):
+    return AP.approx_revenue_by_territory_sample(scan_source(spark, source_dir, "order_detail"),
+                                                 scan_source(spark, source_dir, "order_header"))
+
+
+# ------------------------------------------------------------------ models
+
+def customer_segments_kmeans(spark, source_dir):
+    return MO.customer_segments_kmeans(_star(spark, source_dir))
+
+
+def product_demand_forecast(spark, source_dir):
+    f = read_feeds(spark, source_dir, ["order_detail", "order_header", "product"])
+    return MO.product_demand_forecast(f["order_detail"], f["order_header"], f["product"])
+
+
+def product_recommendations(spark, source_dir):
+    f = read_feeds(spark, source_dir,
+                   ["order_detail", "order_header", "individual_customer", "product"])
+    return MO.product_recommendations(f["order_detail"], f["order_header"],
+                                      f["individual_customer"], f["product"])
+
+
+def customer_churn_prediction(spark, source_dir):
+    f = read_feeds(spark, source_dir,
+                   ["order_detail", "order_header", "individual_customer", "customer_address"])
+    return MO.customer_churn_prediction(f["order_detail"], f["order_header"],
+                                        f["individual_customer"], f["customer_address"])
+
+
+def product_category_inference(spark, source_dir):
+    f = read_feeds(spark, source_dir, ["product", "product_subcategory"])
+    return MO.product_category_inference(f["product"], f["product_subcategory"])
