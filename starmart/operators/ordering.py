@@ -51,6 +51,11 @@ def with_order_bucket(
         probs = [i / n for i in range(1, n)]
         bounds = staged.approxQuantile(_BUCKET_INPUT, probs, 1.0 / (4 * n))
         splits = sorted({float(b) for b in bounds if b is not None and b == b})
+    if not splits:
+        # Empty or single-valued input: one bucket for values, one for NULLs.
+        return staged.withColumn(
+            BUCKET, F.when(F.col(_BUCKET_INPUT).isNull(), 1).otherwise(0).cast("int")
+        ).drop(_BUCKET_INPUT)
     full_splits = [float("-inf")] + splits + [float("inf")]
     null_bucket = float(len(full_splits) - 1)
     bucketizer = Bucketizer(

@@ -46,7 +46,7 @@ def rfm_segments(star: Star) -> DataFrame:
         F.max("order_day").alias("_last"),
         F.count_distinct("sales_order_id").alias("frequency"),
         revenue_sum("line_total").alias("monetary"),
-    ).withColumn("recency_days", F.datediff(as_of, F.col("_last")).cast("int"))
+    ).withColumn("recency_days", F.datediff(as_of, F.col("_last")).cast("int")).checkpoint()
     n = per_customer.agg(F.count("*")).scalar()
     scored = add_rank(per_customer, "frequency", "_f_rank")
     scored = add_rank(scored, "monetary", "_m_rank")

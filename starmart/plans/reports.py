@@ -198,7 +198,7 @@ def product_abc_classes(star: Star) -> DataFrame:
     """
     per_product = star.fact.groupBy("product_key").agg(
         revenue_sum("line_total").alias("revenue")
-    ).join(star.dim_product.select("product_key", "product_id"), "product_key")
+    ).join(star.dim_product.select("product_key", "product_id"), "product_key").checkpoint()
     total = per_product.agg(F.sum("revenue")).scalar()
     running = add_running_sum(
         per_product,

@@ -3,6 +3,8 @@
 Reports read the star through :class:`Star`. ``fact`` is what a first
 fact load into an empty fact would append; the surrogate key is added only when
 asked for, since reports join on the dimension keys, not on the fact's own key.
+Each dimension is materialized once (a reliable checkpoint) because the fact
+load reads it several times: for its size check and for the lookup itself.
 """
 
 from __future__ import annotations
@@ -43,22 +45,22 @@ class Star:
     def dim_customer(self) -> DataFrame:
         return D.load_dim_customer(
             self.feeds["individual_customer"], self.feeds["customer_address"]
-        )
+        ).checkpoint()
 
     @cached_property
     def dim_product(self) -> DataFrame:
         return D.load_dim_product(
             self.feeds["product"], self.feeds["product_subcategory"],
             self.feeds["product_category"],
-        )
+        ).checkpoint()
 
     @cached_property
     def dim_sales_person(self) -> DataFrame:
-        return D.load_dim_sales_person(self.feeds["sales_person"])
+        return D.load_dim_sales_person(self.feeds["sales_person"]).checkpoint()
 
     @cached_property
     def dim_territory(self) -> DataFrame:
-        return D.load_dim_territory(self.feeds["sales_territory"])
+        return D.load_dim_territory(self.feeds["sales_territory"]).checkpoint()
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -270,7 +270,8 @@ def load_fact_step(
     """
     dims = dims or wh.dimensions()
     existing = wh.fact()
-    rows = fact_rows(details, headers, dims, existing)
+    # Stored once: key assignment reads the new rows three times.
+    rows = fact_rows(details, headers, dims, existing).checkpoint()
     start = 0
     if existing is not None:
         start = existing.agg(F.max("fact_sales_order_detail_key")).first()[0] or 0
