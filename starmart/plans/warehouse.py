@@ -85,7 +85,7 @@ class Warehouse:
         return f"{self.database}.{name}"
 
     def dimension(self, name: str) -> DataFrame | None:
-        if not self.spark.catalog.tableExists(name, self.database):
+        if not self.spark.catalog.tableExists(self._table(name)):
             return None
         return self.spark.table(self._table(name))
 
@@ -94,7 +94,7 @@ class Warehouse:
         path = f"{self.root}/dimensions/{name}/snapshot={_run_id()}"
         df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path).count()
-        if self.spark.catalog.tableExists(name, self.database):
+        if self.spark.catalog.tableExists(self._table(name)):
             self.spark.sql(f"ALTER TABLE {self._table(name)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self._table(name)}")
         else:
