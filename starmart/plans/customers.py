@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import revenue_sum
 from starmart.operators.ordering import add_rank
+from starmart.plans.facts import FIRST_LOAD_FACT_SQL
 from starmart.plans.star import Star, order_day
 
 
@@ -131,3 +132,15 @@ def new_vs_returning_customers(star: Star) -> DataFrame:
         F.year("_month").alias("year"), F.month("_month").alias("month"),
         "new_customers", "returning_customers", "new_revenue", "returning_revenue",
     )
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = FIRST_LOAD_FACT_SQL + """
+SELECT customer_id,
+       min(strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d')::DATE) AS first_order_date,
+       max(strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d')::DATE) AS last_order_date,
+       count(DISTINCT sales_order_id) AS orders, CAST(sum(order_qty) AS BIGINT) AS units,
+       CAST(coalesce(sum(line_total), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(coalesce(sum(line_total), 0) AS DECIMAL(28,2)) / count(DISTINCT sales_order_id)
+         AS avg_order_value
+FROM fact GROUP BY customer_id
+"""

@@ -100,3 +100,64 @@ def price_anomaly_lines(details: DataFrame, products: DataFrame) -> DataFrame:
         "sales_order_id", "sales_order_detail_id", "product_id", "order_qty", "unit_price",
         "list_price", "rule",
     )
+
+
+# DuckDB statements of the reports above, over the feeds registered as views.
+
+OPEN_ORDER_BACKLOG_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_header),
+     a AS (SELECT max(CAST(order_date AS DATE)) AS as_of FROM o)
+SELECT territory_id, count(*) AS open_orders,
+       CAST(sum(sub_total) AS DECIMAL(29,4)) AS open_value,
+       count(*) FILTER (WHERE CAST(due_date AS DATE) < a.as_of) AS overdue_orders,
+       min(CAST(order_date AS DATE)) AS oldest_order_date
+FROM o, a WHERE ship_date IS NULL GROUP BY territory_id
+"""
+
+LATE_ARRIVING_LINES_SQL = """
+WITH h AS (SELECT DISTINCT sales_order_id, order_date FROM order_header),
+     l AS (SELECT h.order_date,
+                  date_diff('day', CAST(h.order_date AS DATE), CAST(d.modified_date AS DATE)) AS delay
+           FROM order_detail d JOIN h USING (sales_order_id))
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       count(*) AS lines, count(*) FILTER (WHERE delay > 30) AS late_lines,
+       CAST(max(delay) AS INTEGER) AS max_delay_days,
+       count(*) FILTER (WHERE delay > 30) / count(*) AS p_late
+FROM l GROUP BY ALL
+"""
+
+SALESPERSON_TERRITORY_MISMATCH_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_header)
+SELECT o.sales_person_id, p.territory_id AS home_territory_id, count(*) AS orders,
+       count(*) FILTER (WHERE o.territory_id IS NOT NULL AND p.territory_id IS NOT NULL
+                        AND o.territory_id <> p.territory_id) AS mismatched_orders,
+       count(*) FILTER (WHERE o.territory_id IS NOT NULL AND p.territory_id IS NOT NULL
+                        AND o.territory_id <> p.territory_id) / count(*) AS mismatch_share
+FROM o JOIN sales_person p ON o.sales_person_id = p.business_entity_id
+GROUP BY ALL
+"""
+
+ORDER_SUBTOTAL_MISMATCH_SQL = """
+WITH o AS (SELECT DISTINCT sales_order_id, sub_total FROM
+             (SELECT DISTINCT * FROM order_header)),
+     s AS (SELECT sales_order_id,
+                  sum(CAST((unit_price - unit_price_discount) * order_qty AS DECIMAL(18,2))) AS s,
+                  count(*) AS n
+           FROM order_detail GROUP BY sales_order_id)
+SELECT o.sales_order_id, o.sub_total,
+       CAST(coalesce(s.s, 0) AS DECIMAL(28,2)) AS line_sum, coalesce(s.n, 0) AS lines,
+       CAST(o.sub_total - coalesce(s.s, 0) AS DECIMAL(30,4)) AS difference
+FROM o LEFT JOIN s USING (sales_order_id)
+WHERE abs(o.sub_total - coalesce(s.s, 0)) > 0.01
+"""
+
+PRICE_ANOMALY_LINES_SQL = """
+SELECT d.sales_order_id, d.sales_order_detail_id, d.product_id, d.order_qty, d.unit_price,
+       p.list_price,
+       CASE WHEN d.order_qty <= 0 THEN 'non_positive_qty'
+            WHEN d.unit_price > 1.5 * p.list_price THEN 'above_list'
+            WHEN d.unit_price_discount > d.unit_price THEN 'discount_exceeds_price' END AS rule
+FROM order_detail d JOIN product p USING (product_id)
+WHERE d.order_qty <= 0 OR d.unit_price > 1.5 * p.list_price
+   OR d.unit_price_discount > d.unit_price
+"""

@@ -508,3 +508,44 @@ FROM fact JOIN product_names pn USING (product_id)
 WHERE order_date_key IS NOT NULL
 GROUP BY ALL
 """
+
+TOP_PRODUCTS_SQL = FIRST_LOAD_FACT_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank, *
+FROM (
+  SELECT product_id, pn.product_name, pn.category_name,
+         CAST(coalesce(sum(line_total), 0) AS DECIMAL(28,2)) AS revenue,
+         CAST(sum(order_qty) AS BIGINT) AS units, count(DISTINCT sales_order_id) AS orders
+  FROM fact JOIN product_names pn USING (product_id) GROUP BY ALL
+)
+ORDER BY revenue DESC, product_id LIMIT 10
+"""
+
+SALES_TREND_MONTHLY_SQL = FIRST_LOAD_FACT_SQL + """
+SELECT year, month, revenue, units, orders, prev_revenue,
+       CAST(revenue - prev_revenue AS DECIMAL(28,2)) AS revenue_change,
+       CASE WHEN prev_revenue <> 0
+            THEN CAST(revenue - prev_revenue AS DOUBLE) * 100 / CAST(prev_revenue AS DOUBLE)
+       END AS change_pct
+FROM (
+  SELECT *, lag(revenue) OVER (ORDER BY year, month) AS prev_revenue FROM (
+    SELECT CAST(order_date_key // 10000 AS INTEGER) AS year,
+           CAST(order_date_key // 100 % 100 AS INTEGER) AS month,
+           CAST(coalesce(sum(line_total), 0) AS DECIMAL(28,2)) AS revenue,
+           CAST(sum(order_qty) AS BIGINT) AS units, count(DISTINCT sales_order_id) AS orders
+    FROM fact WHERE order_date_key IS NOT NULL GROUP BY ALL
+  )
+)
+"""
+
+DISCOUNT_IMPACT_BY_CATEGORY_SQL = FIRST_LOAD_FACT_SQL + """
+SELECT category_name,
+       CAST(coalesce(sum(unit_price * order_qty) FILTER (WHERE complete), 0) AS DECIMAL(38,4)) AS gross,
+       CAST(coalesce(sum(unit_price_discount * order_qty) FILTER (WHERE complete), 0)
+            AS DECIMAL(38,4)) AS discount,
+       CAST(coalesce(sum(line_total), 0) AS DECIMAL(28,2)) AS net,
+       count(*) FILTER (WHERE unit_price_discount > 0) AS discounted_lines
+FROM (SELECT *, unit_price IS NOT NULL AND unit_price_discount IS NOT NULL
+                AND order_qty IS NOT NULL AS complete FROM fact)
+JOIN product_names USING (product_id)
+GROUP BY category_name
+"""

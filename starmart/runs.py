@@ -609,3 +609,21 @@ def customer_churn_prediction(spark, source_dir):
 def product_category_inference(spark, source_dir):
     f = read_feeds(spark, source_dir, ["product", "product_subcategory"])
     return MO.product_category_inference(f["product"], f["product_subcategory"])
+
+
+def _foreign_key_sql() -> str:
+    parts = []
+    for child, column, parent, parent_column in FOREIGN_KEYS:
+        parts.append(f"""
+SELECT '{child}.{column}' AS child, '{parent}.{parent_column}' AS parent,
+       count(*) AS child_rows, count(*) FILTER (WHERE c.{column} IS NULL) AS null_refs,
+       count(*) FILTER (WHERE c.{column} IS NOT NULL AND p.k IS NULL) AS orphan_rows,
+       count(DISTINCT c.{column}) FILTER (WHERE c.{column} IS NOT NULL AND p.k IS NULL)
+         AS orphan_values
+FROM {child} c LEFT JOIN (SELECT DISTINCT {parent_column} AS k FROM {parent}) p
+  ON c.{column} = p.k""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement of check_foreign_keys over the feeds registered as views.
+CHECK_FOREIGN_KEYS_SQL = _foreign_key_sql()

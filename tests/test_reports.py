@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import assert_same_rows, duck
+from starmart import runs
+from starmart.plans import customers as CU
 from starmart.plans import facts as FA
+from starmart.plans import feed_reports as FR
 from starmart.plans import reports as R
 from starmart.plans.star import Star
 
@@ -41,3 +46,43 @@ def test_rejected_order_lines(star, con):
         feeds["individual_customer"],
     )
     assert_same_rows(df, con, FA.REJECTED_ORDER_LINES_SQL)
+
+
+def test_top_products(star, con):
+    assert_same_rows(R.top_products(star), con, R.TOP_PRODUCTS_SQL)
+
+
+def test_sales_trend_monthly(star, con):
+    assert_same_rows(R.sales_trend(star, "month"), con, R.SALES_TREND_MONTHLY_SQL)
+
+
+def test_discount_impact(star, con):
+    cols = ["category_name", "gross", "discount", "net", "discounted_lines"]
+    assert_same_rows(R.discount_impact_by_category(star).select(*cols), con,
+                     R.DISCOUNT_IMPACT_BY_CATEGORY_SQL, cols)
+
+
+def test_customer_lifetime_value(star, con):
+    assert_same_rows(CU.customer_lifetime_value(star), con, CU.CUSTOMER_LIFETIME_VALUE_SQL)
+
+
+@pytest.mark.parametrize("name, sql", [
+    ("open_order_backlog", FR.OPEN_ORDER_BACKLOG_SQL),
+    ("late_arriving_lines", FR.LATE_ARRIVING_LINES_SQL),
+    ("salesperson_territory_mismatch", FR.SALESPERSON_TERRITORY_MISMATCH_SQL),
+    ("order_subtotal_mismatch", FR.ORDER_SUBTOTAL_MISMATCH_SQL),
+    ("price_anomaly_lines", FR.PRICE_ANOMALY_LINES_SQL),
+    ("check_foreign_keys", runs.CHECK_FOREIGN_KEYS_SQL),
+])
+def test_feed_reports(spark, sf01_dir, con, name, sql):
+    assert_same_rows(getattr(runs, name)(spark, sf01_dir), con, sql)
+
+
+@pytest.mark.parametrize("name, sql", [
+    ("late_arriving_lines", FR.LATE_ARRIVING_LINES_SQL),
+    ("order_subtotal_mismatch", FR.ORDER_SUBTOTAL_MISMATCH_SQL),
+    ("check_foreign_keys", runs.CHECK_FOREIGN_KEYS_SQL),
+])
+def test_feed_reports_on_odd_rows(spark, name, sql):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(getattr(runs, name)(spark, odd), duck(odd), sql)
