@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def connected_components(edges: DataFrame, id_col: str = "id", value_col: str = "value") -> DataFrame:
     """Component label (the least id) of every id that has at least one edge.
 

@@ -35,7 +35,7 @@ from starmart.plans.facts import (
     rejected_order_lines,
     with_order_year,
 )
-from starmart.schemas import FACT_STORAGE_SCHEMA, STAGING_ORDER, STAGING_SCHEMAS
+from starmart.schemas import FACT_STORAGE_SCHEMA, STAGING_ORDER
 from starmart.sources.feeds import read_staged, scan_source, stage_table
 
 

@@ -4,9 +4,7 @@ category model, each against an exact or brute-force version."""
 from __future__ import annotations
 
 import math
-import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from starmart import runs
