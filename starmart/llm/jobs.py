@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontamination as DC
+from starmart.llm import labels as LB
+from starmart.llm import mixing as MX
+from starmart.llm import quality_classifier as QC
 from starmart.llm import quality_rules as QR
+from starmart.llm import secret_scan as SS
+from starmart.llm import toxicity as TX
+from starmart.session import new_run_folder
+
+#: Wanted shares of tokens by language.
+LANGUAGE_MIX = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+#: Labelled texts that the language classifier learns from, at most.
+MAX_LANGUAGE_LABELS = 20_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +38,46 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return QR.judge_quality(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                                          "n_repeat_words", "longest_repeat", "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the probability that it is toxic; a fifth of the labels is held out of training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = LB.fold(F.col("doc_id"), 5) == 0
+    labels = LB.bounded_labels(_table(spark, folder, "labels").where(~held_out), "toxic", TX.MAX_LABELLED)
+    model = TX.train(LB.labelled_texts(docs, labels))
+    return TX.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the probability that it is good text; a fifth of the labels is held out of training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = LB.fold(F.col("doc_id"), 5) == 0
+    trusted = _table(spark, folder, "labels").where(~held_out & (F.col("quality") == 1))
+    return QC.score_quality(docs, trusted).select("doc_id", held_out.alias("held_out"), "score",
+                                                  (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the places of secrets in it, and counts and a digest of those of the first three kinds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = SS.find_secrets(docs, new_run_folder(spark, "secret-ledger"))
+    kinds = [rule.kind for rule in SS.RULES[:3]]
+    counts = [F.size(F.filter("secrets", SS.is_kind(k))).cast("long").alias(f"n_{k}") for k in kinds]
+    base = F.filter("secrets", SS.is_kind(*kinds))
+    return found.select("doc_id", *counts, F.sha2(SS.as_text(base), 256).alias("base_sha256"),
+                        SS.as_text(F.col("secrets")).alias("spans"))
+
+
+def language_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """(text, domain) of documents that people have looked at: those with labels; the domain is the language."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
+    checked = LB.bounded_labels(_table(spark, folder, "labels"), "quality", MAX_LANGUAGE_LABELS).select("doc_id")
+    return docs.join(F.broadcast(checked), "doc_id").select("text", "domain")
+
+
+def language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its probable languages and the sampling rate that brings the corpus to LANGUAGE_MIX."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return MX.mixing_rates(docs, language_labels(spark, folder), LANGUAGE_MIX)
