@@ -1,12 +1,7 @@
-"""Connected components of ids linked through shared values.
-
-Ids and the values they carry form a two-sided graph: an edge joins an id to
-each of its link values. Components are found by repeated minimum-label
-propagation across that graph (value label = least label of its ids, id label
-= least label of its values) until no label changes. Ids sharing a value are
-never paired up, so a value shared by many ids costs one edge per id, and the
-grouped minimum is combined on each partition before it is shuffled. Lineage
-is cut with a reliable checkpoint every round.
+"""Connected components of ids, linked to each other or through shared values.
+
+The links are tables in the shared folder, written anew in each round, which keeps
+the plans short and survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -14,34 +9,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import new_run_folder
 
-def connected_components(edges: DataFrame, id_col: str = "id", value_col: str = "value") -> DataFrame:
-    """Component label (the least id) of every id that has at least one edge.
 
-    ``edges`` has one row per (id, value) link; NULL values link nothing.
-    Returns ``id``, ``component``.
+def _stored(df: DataFrame) -> DataFrame:
+    path = new_run_folder(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _to_least_neighbour(links: DataFrame, larger_only: bool) -> DataFrame:
+    """Links each id's neighbours to the least id among them and itself.
+
+    With larger_only, neighbours on both sides count and the larger ones are linked
+    anew; without it, only smaller neighbours and the id itself are.
+    """
+    if larger_only:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        moved = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    else:
+        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")) \
+            .union(least.select("a", F.col("m").alias("b")))
+    return moved.where("a <> b").distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """(id, component) of every id in `links` (a, b); a component is named by its least id.
+
+    Links are moved to ever smaller neighbours until every id points straight at the
+    least one. Chains halve in each round, so the rounds grow with the logarithm of the
+    longest. Links with a null end or of an id to itself add nothing but the id.
     """
-    links = (
-        edges.select(F.col(id_col).alias("id"), F.col(value_col).alias("value"))
-        .filter(F.col("id").isNotNull() & F.col("value").isNotNull())
-        .distinct()
-    )
-    links = links.checkpoint()
-    labels = links.groupBy("id").agg(F.min("id").alias("label"))
+    known = links.where("a is not null and b is not null")
+    state = _stored(known.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).where("id is not null").distinct()
+    before = None
     while True:
-        value_labels = links.join(labels, "id").groupBy("value").agg(
-            F.min("label").alias("vlabel")
-        )
-        new_labels = links.join(value_labels, "value").groupBy("id").agg(
-            F.min("vlabel").alias("label")
-        )
-        # A reliable checkpoint per round keeps the plan short and survives the
-        # loss of an executor.
-        new_labels = new_labels.checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "id").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+        after = state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if after == before:
             break
-    return labels.select("id", F.col("label").alias("component"))
+        before = after
+        state = _stored(_to_least_neighbour(_to_least_neighbour(state, True), False))
+    return ends.join(state, F.col("id") == F.col("a"), "left").select("id", F.coalesce("b", "id").alias("component"))
+
+
+def connected_components(edges: DataFrame, id_col: str = "id", value_col: str = "value") -> DataFrame:
+    """(id, component) of every id that has at least one value, in rows of (id, value).
+
+    Each id is linked to the least id with the same value, never to all of them. Null
+    values link nothing.
+    """
+    known = edges.select(F.col(id_col).alias("id"), F.col(value_col).alias("value")) \
+        .where("id is not null and value is not null")
+    least = known.groupBy("value").agg(F.min("id").alias("b"))
+    return linked_components(known.join(least, "value").select(F.col("id").alias("a"), "b").distinct())
