@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.llm import decontamination as DC
 from starmart.llm import labels as LB
 from starmart.llm import mixing as MX
+from starmart.llm import near_duplicates as ND
 from starmart.llm import quality_classifier as QC
 from starmart.llm import quality_rules as QR
 from starmart.llm import secret_scan as SS
@@ -81,3 +82,8 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its probable languages and the sampling rate that brings the corpus to LANGUAGE_MIX."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return MX.mixing_rates(docs, language_labels(spark, folder), LANGUAGE_MIX)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its group of near copies and the number of texts it was linked with."""
+    return ND.near_duplicate_groups(_table(spark, folder, "documents").select("doc_id", "text"))
