@@ -11,6 +11,7 @@ from starmart.llm import mixing as MX
 from starmart.llm import near_duplicates as ND
 from starmart.llm import quality_classifier as QC
 from starmart.llm import quality_rules as QR
+from starmart.llm import repeats as RP
 from starmart.llm import secret_scan as SS
 from starmart.llm import toxicity as TX
 from starmart.session import new_run_folder
@@ -87,3 +88,16 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its group of near copies and the number of texts it was linked with."""
     return ND.near_duplicate_groups(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the words left after removing passages of 50 words that start in an earlier document."""
+    left = RP.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), RP.WORD_PASSAGES)
+    return left.select("doc_id", F.col("n_items").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the bytes left after removing strings of 100 bytes that start earlier in the corpus."""
+    left = RP.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), RP.BYTE_STRINGS)
+    return left.select("doc_id", F.col("n_items").alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
