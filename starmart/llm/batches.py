@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.textbytes import Slice, slices
@@ -36,3 +37,11 @@ def by_slice(column: pa.Array, measure: Callable[[Slice], list[list]], types: li
     """Joins what `measure` returns for each slice of a text column: one value per text and column."""
     parts = [measure(part) for part in slices(column)]
     return [pa.concat_arrays([pa.array(p[i], t) for p in parts]) for i, t in enumerate(types)]
+
+
+def keep_where(docs: DataFrame, text: str, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The rows of `docs` that meet a condition on columns which `judge` adds; their own columns stay as they are."""
+    others = [name for name in docs.columns if name != text]
+    judged = judge(docs.select(text, F.struct(F.lit(0).alias("_"), *(F.col(f"`{n}`") for n in others)).alias("_others")))
+    return judged.where(condition).select(
+        *(F.col(text) if name == text else F.col("_others")[name].alias(name) for name in docs.columns))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import add_columns, by_slice
+from starmart.llm.batches import add_columns, by_slice, keep_where
 from starmart.llm.textbytes import (NORMALISED, Slice, Sums, covered, find_words, lower, per_text, slices,
                                     window_starts, word_hashes)
 
@@ -144,9 +144,9 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, whole_documents:
     out of their texts, from the first to the last word of each.
     """
     text = options.get("text", "text")
-    marked = find_contamination(docs, benchmark, **options)
     if whole_documents:
-        return marked.where("n_hit = 0").select(*docs.columns)
+        return keep_where(docs, text, lambda rows: find_contamination(rows, benchmark, **options), F.col("n_hit") == 0)
+    marked = find_contamination(docs, benchmark, **options)
 
     def compute(batch: pa.RecordBatch) -> list:
         spans = batch.column("hit_spans").to_pylist()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import decontamination as DC
 from starmart.llm import labels as LB
+from starmart.llm import language_model as LM
 from starmart.llm import mixing as MX
 from starmart.llm import near_duplicates as ND
 from starmart.llm import quality_classifier as QC
@@ -14,6 +15,7 @@ from starmart.llm import quality_rules as QR
 from starmart.llm import repeats as RP
 from starmart.llm import secret_scan as SS
 from starmart.llm import toxicity as TX
+from starmart.llm import word_frequencies as WF
 from starmart.session import new_run_folder
 
 #: Wanted shares of tokens by language.
@@ -72,17 +74,16 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
                         SS.as_text(F.col("secrets")).alias("spans"))
 
 
-def language_labels(spark: SparkSession, folder: str) -> DataFrame:
+def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, domain) of documents that people have looked at: those with labels; the domain is the language."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
-    checked = LB.bounded_labels(_table(spark, folder, "labels"), "quality", MAX_LANGUAGE_LABELS).select("doc_id")
-    return docs.join(F.broadcast(checked), "doc_id").select("text", "domain")
+    checked = LB.bounded_labels(labels, "quality", MAX_LANGUAGE_LABELS).select("doc_id")
+    return docs.join(F.broadcast(checked), "doc_id").select("text", F.col("lang").alias("domain"))
 
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its probable languages and the sampling rate that brings the corpus to LANGUAGE_MIX."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return MX.mixing_rates(docs, language_labels(spark, folder), LANGUAGE_MIX)
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return MX.mixing_rates(docs, language_labels(docs, _table(spark, folder, "labels")), LANGUAGE_MIX)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +102,16 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     left = RP.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), RP.BYTE_STRINGS)
     return left.select("doc_id", F.col("n_items").alias("n_bytes"), "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its log10 probability by a language model and by word frequencies.
+
+    Both learn from six sevenths of the documents.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = LB.fold(F.col("doc_id"), 7) == 2
+    train = docs.where(~held_out)
+    scores = LM.score_texts(docs, LM.katz_table(train)).groupBy("doc_id").agg(F.sum("score").alias("score"))
+    return WF.score_by_frequency(docs, train).join(scores, "doc_id") \
+        .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import add_columns, by_slice
+from starmart.llm.batches import add_columns, by_slice, keep_where
 from starmart.llm.textbytes import (NOT_BLANK, Slice, Words, byte_sums, covered, find_words, per_text,
                                     word_hashes)
 
@@ -134,3 +134,8 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return measure_quality(docs, text).withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("longest_repeat") <= MAX_REPEAT_WORDS)})
+
+
+def drop_low_quality(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of `docs` that `judge_quality` keeps."""
+    return keep_where(docs, text, lambda rows: judge_quality(rows, text), F.col("kept"))

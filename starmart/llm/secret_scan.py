@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from starmart.llm.storage import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -91,19 +93,20 @@ def scan_new_contents(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = R
 
 
 def find_secrets(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """`texts` without the text, with content (its hash) and secrets: the findings of `rules`, by start.
+    """`texts` with content (its hash) and secrets: the findings of `rules`, by start.
 
     Every row is a version of some text and gets the findings of its content. A null
     text counts as empty. Columns of `texts` named content or secrets are replaced.
     """
     scan_new_contents(texts, ledger, rules, text)
     current = F.array(*(F.lit(r.key) for r in rules))
-    findings = _read_ledger(texts, ledger).groupBy("content") \
+    findings = _read_ledger(texts, ledger).where(F.size("findings") > 0).groupBy("content") \
         .agg(F.flatten(F.collect_list("findings")).alias("secrets")) \
         .select("content", F.array_distinct(F.array_sort(F.filter("secrets", lambda x: F.array_contains(
             current, F.concat_ws("@", x["kind"], x["version"]))))).alias("secrets")).where(F.size("secrets") > 0)
-    keyed = texts.drop("secrets").withColumn("content", F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).drop(text)
-    return keyed.join(findings, "content", "left") \
+    keyed = texts.drop("secrets").withColumn("content", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    # As a table of their own, the findings leave Spark free to split the rows of a content that many texts share.
+    return keyed.join(stored(findings, "secret-findings"), "content", "left") \
         .withColumn("secrets", F.coalesce("secrets", F.array().cast(FINDINGS)))
 
 
@@ -128,3 +131,12 @@ def redact(text: Column, findings: Column, mark: str = "[secret]") -> Column:
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("done"))
     return F.when(F.size(findings) == 0, text).otherwise(F.aggregate(
         findings, start, add, lambda s: F.concat(s["done"], F.substring(text, s["end"] + 1, F.length(text)))))
+
+
+def redact_secrets(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
+    """`docs` with every secret in their texts replaced by a mark; all rows and other columns stay."""
+    others = [name for name in docs.columns if name != text]
+    packed = docs.select(text, F.struct(F.lit(0).alias("_"), *(F.col(f"`{n}`") for n in others)).alias("_others"))
+    return find_secrets(packed, ledger, text=text).select(
+        *(redact(F.col(text), F.col("secrets")).alias(text) if name == text else F.col("_others")[name].alias(name)
+          for name in docs.columns))
