@@ -7,8 +7,8 @@ earlier. All suffixes of all texts take part, but most never leave their task:
    Equal windows have equal anchors, so windows whose anchor occurs once are unique.
 2. Names: neighbouring windows with the same anchor form a block, named by the hash
    of its content. Of equal blocks all but the earliest are repeated as a whole.
-3. Remaining suffixes: where an anchor has several different blocks, these are cut
-   into smaller ones and named again, down to single windows.
+3. Remaining suffixes: where different blocks share their core, what all of their
+   windows hold, they are cut into smaller ones and named again, down to single windows.
 
 Equal blocks are reduced to the earliest of each task before the shuffle, so that a
 passage that many documents share sends a row for each task at most. What an earlier
@@ -35,8 +35,6 @@ from starmart.llm.textbytes import (NOT_BLANK, Slice, Sums, byte_sums, covered,
 FILTER_BITS = 26
 _MASK = np.uint64((1 << FILTER_BITS) - 1)
 _PLACE_BITS = np.uint64(24)
-#: Windows in a block, step by step; the first takes all windows of an anchor.
-BLOCKS = (1 << 20, 16, 1)
 
 
 @dataclass(frozen=True)
@@ -51,6 +49,11 @@ class Repeats:
     words: bool
     within_text: bool
 
+    @property
+    def sizes(self) -> tuple[int, ...]:
+        """Windows in a block, step by step: at first all that an anchor can have, at last one."""
+        return self.length - self.phrase + 1, 12, 1
+
 
 BYTE_STRINGS = Repeats(length=100, phrase=28, words=False, within_text=True)
 WORD_PASSAGES = Repeats(length=50, phrase=8, words=True, within_text=False)
@@ -82,25 +85,29 @@ class Anchors:
         place = (least[self.windows] & low).astype(np.int64)
         self.anchor = self.windows + ((place - self.windows) & int(low))
 
-    def blocks(self, size: int) -> np.ndarray:
-        """Where in the list of windows each block of at most `size` starts."""
+    def blocks(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Blocks of at most `size` windows: where each starts and ends in the list of windows; the block of each window."""
         step = (self.anchor - self.windows) // size
         new = np.ones(len(step), bool)
-        new[1:] = (np.diff(self.anchor) != 0) | (np.diff(step) != 0) | (np.diff(self.windows) != 1)
-        return np.flatnonzero(new)
-
-    def describe(self, firsts: np.ndarray, size: int, ids: np.ndarray) -> dict[str, np.ndarray]:
-        """Content, group (anchor and distance from it), own hash, id, first window and windows of each block."""
-        stops = np.append(firsts[1:], len(self.windows))
+        new[1:] = (self.anchor[1:] != self.anchor[:-1]) | (step[1:] != step[:-1]) | (self.windows[1:] != self.windows[:-1] + 1)
+        firsts = np.flatnonzero(new)
+        return firsts, np.append(firsts[1:], len(step)), np.cumsum(new) - 1
+
+    def cores(self, firsts: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of what all windows of a full block have in common; a block whose core occurs once is unique."""
+        anchor = self.anchor[firsts]
+        start = anchor - (anchor - self.windows[firsts]) // size * size
+        return self.sums.spans(start, start - size + 1 + self.length) & _MASK
+
+    def describe(self, firsts: np.ndarray, stops: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
+        """Content, own hash, id, place of the first window and number of windows of each block."""
         start, end = self.windows[firsts], self.windows[stops - 1] + self.length
         text = np.searchsorted(self.bounds, start, "right") - 1
         place = start - self.bounds[text]
         content = self.sums.spans(start, end)
-        distance = ((self.anchor[firsts] - start) // size).astype(np.uint64)
-        group = mix(self.phrases[self.anchor[firsts]] + distance) & _MASK
         own = mix(content ^ mix(ids[text].view(np.uint64) + place.astype(np.uint64))) & _MASK
-        return {"content": content.view(np.int64), "group": group.astype(np.int32), "own": own.astype(np.int32),
-                "doc_id": ids[text], "place": place, "n": stops - firsts}
+        return {"content": content.view(np.int64), "own": own.astype(np.int32), "doc_id": ids[text], "place": place,
+                "n": stops - firsts}
 
 
 def _has(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -129,55 +136,70 @@ def _parts(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[tuple[A
 
 
 def _recurring_anchors(docs: DataFrame, kind: Repeats) -> np.ndarray:
-    """The groups of anchors that occur at more than one place."""
+    """The anchors that occur at more than one place."""
     def run(batches):
         for anchors, ids in _parts(batches, kind):
-            places = anchors.anchor[anchors.blocks(BLOCKS[0])]
+            places = anchors.anchor[anchors.blocks(kind.sizes[0])[0]]
             # 40 bits tell anchors apart well enough to rule most of them out.
-            yield pa.RecordBatch.from_arrays([pa.array((mix(anchors.phrases[places]) & np.uint64((1 << 40) - 1)).view(np.int64))],
+            yield pa.RecordBatch.from_arrays([pa.array((anchors.phrases[places] & np.uint64((1 << 40) - 1)).view(np.int64))],
                                              names=["anchor"])
 
     counted = docs.mapInArrow(run, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     return _bit_set(counted.select(F.col("anchor").bitwiseAND(int(_MASK)).alias("bit")))
 
 
-def _named_blocks(docs: DataFrame, kind: Repeats, step: int, groups: np.ndarray, firsts: np.ndarray | None) -> DataFrame:
-    """Blocks of one step that may be repeated, with whether they are (repeated)."""
-    size = BLOCKS[step]
+def _joined(rows: dict[str, np.ndarray]) -> pa.Table:
+    """Blocks known to be repeated, neighbours made one, and dealt out evenly rather than by content."""
+    order = np.lexsort((rows["place"], rows["doc_id"]))
+    doc, place, n = (rows[name][order] for name in ("doc_id", "place", "n"))
+    new = np.ones(len(order), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + n[:-1])
+    firsts = np.flatnonzero(new)
+    return pa.table({name: values[order][firsts] for name, values in rows.items()} | {
+        "n": np.add.reduceat(n, firsts) if len(firsts) else n, "known": np.ones(len(firsts), bool),
+        "content": mix(doc[firsts].view(np.uint64) + place[firsts].astype(np.uint64)).view(np.int64)})
+
+
+def _named_blocks(docs: DataFrame, kind: Repeats, step: int, cores: np.ndarray, unique: np.ndarray | None) -> DataFrame:
+    """Blocks of one step that may be repeated, with whether they are (repeated).
+
+    Only blocks with one of the `cores` are looked at, within blocks of the step before
+    that were the first of their content (`unique`).
+    """
+    size, parent_size = kind.sizes[step], kind.sizes[max(0, step - 1)]
 
     def run(batches):
         found = []
         for anchors, ids in _parts(batches, kind):
-            parents = anchors.blocks(BLOCKS[max(0, step - 1)])
-            outer = anchors.describe(parents, BLOCKS[max(0, step - 1)], ids)
-            open_ = _has(groups, outer["group"])
-            if firsts is not None:
-                open_ &= _has(firsts, outer["own"])
-            blocks = anchors.blocks(size)
-            rows = anchors.describe(blocks, size, ids)
-            keep = open_[np.searchsorted(parents, blocks, "right") - 1]
-            found.append({name: values[keep] for name, values in rows.items()})
+            firsts, stops, parent = anchors.blocks(parent_size)
+            open_ = _has(cores, anchors.cores(firsts, parent_size))
+            if unique is not None:
+                at = np.flatnonzero(open_)
+                open_[at] = _has(unique, anchors.describe(firsts[at], stops[at], ids)["own"])
+            if step:
+                firsts, stops, _ = anchors.blocks(size)
+                open_ = open_[parent[firsts]]
+            firsts, stops = firsts[open_], stops[open_]
+            found.append({"core": anchors.cores(firsts, size).astype(np.int32), **anchors.describe(firsts, stops, ids)})
         if not found:
             return
         rows = {name: np.concatenate([f[name] for f in found]) for name in found[0]}
         order = np.lexsort((rows["place"], rows["doc_id"], rows["content"]))
-        rows = {name: values[order] for name, values in rows.items()}
         new = np.ones(len(order), bool)
-        new[1:] = rows["content"][1:] != rows["content"][:-1]
+        content, doc, place = (rows[name][order] for name in ("content", "doc_id", "place"))
+        new[1:] = content[1:] != content[:-1]
         lead = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-        known = rows["doc_id"] != rows["doc_id"][lead]
+        known = doc != doc[lead]
         if kind.within_text:
-            known |= rows["place"] != rows["place"][lead]
-        # Blocks known to be repeated are dealt out evenly, not by their content.
-        rows["content"] = np.where(known, mix(np.arange(len(order), dtype=np.uint64) + rows["own"].astype(np.uint64))
-                                   .view(np.int64), rows["content"])
-        table = pa.table({**rows, "known": known})
+            known |= place != place[lead]
+        table = pa.table({name: values[order[~known]] for name, values in rows.items()} | {"known": np.zeros((~known).sum(), bool)})
         yield from table.to_batches(max_chunksize=100_000)
+        yield from _joined({name: values[order[known]] for name, values in rows.items()}).to_batches(max_chunksize=100_000)
 
-    blocks = docs.mapInArrow(run, "content long, group int, own int, doc_id long, place long, n long, known boolean")
+    blocks = docs.mapInArrow(run, "core int, content long, own int, doc_id long, place long, n long, known boolean")
     order = ["doc_id", "place"] if kind.within_text else ["doc_id"]
     earlier = F.rank().over(Window.partitionBy("known", "content").orderBy(*order)) > 1
-    return blocks.withColumn("repeated", F.col("known") | earlier).select("group", "own", "doc_id", "place", "n", "repeated")
+    return blocks.withColumn("repeated", F.col("known") | earlier).select("core", "own", "doc_id", "place", "n", "repeated")
 
 
 def repeated_spans(docs: DataFrame, kind: Repeats) -> DataFrame:
@@ -187,16 +209,16 @@ def repeated_spans(docs: DataFrame, kind: Repeats) -> DataFrame:
     out. Rows with the same id count as one document and share their spans.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    groups, firsts, spans = _recurring_anchors(docs, kind), None, None
-    for step in range(len(BLOCKS)):
-        blocks = stored(_named_blocks(docs, kind, step, groups, firsts), "repeats")
+    cores, unique, spans = _recurring_anchors(docs, kind), None, None
+    for step in range(len(kind.sizes)):
+        blocks = stored(_named_blocks(docs, kind, step, cores, unique), "repeats")
         found = blocks.where("repeated").select("doc_id", F.struct(
             F.col("place").alias("start"), (F.col("place") + F.col("n") - 1 + kind.length).alias("end")).alias("span"))
         spans = found if spans is None else spans.union(found)
-        if step + 1 < len(BLOCKS):
+        if step + 1 < len(kind.sizes):
             left = blocks.where("not repeated")
-            groups = _bit_set(left.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select(F.col("group").alias("bit")))
-            firsts = _bit_set(left.select(F.col("own").alias("bit")))
+            cores = _bit_set(left.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select(F.col("core").alias("bit")))
+            unique = _bit_set(left.select(F.col("own").alias("bit")))
     return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 
