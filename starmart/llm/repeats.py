@@ -31,9 +31,11 @@ from starmart.llm.storage import stored
 from starmart.llm.textbytes import (NOT_BLANK, Slice, Sums, byte_sums, covered, find_words, mix, slices, window_starts,
                                     word_hashes)
 
-#: Size of the bit sets: 2**26 bits are 8 MB.
-FILTER_BITS = 26
+#: Size of the bit sets: 2**27 bits are 16 MB.
+FILTER_BITS = 27
 _MASK = np.uint64((1 << FILTER_BITS) - 1)
+#: Cores and anchors are told apart by 40 bits while they are counted.
+_CORE = np.uint64((1 << 40) - 1)
 _PLACE_BITS = np.uint64(24)
 
 
@@ -97,7 +99,7 @@ class Anchors:
         """Hashes of what all windows of a full block have in common; a block whose core occurs once is unique."""
         anchor = self.anchor[firsts]
         start = anchor - (anchor - self.windows[firsts]) // size * size
-        return self.sums.spans(start, start - size + 1 + self.length) & _MASK
+        return self.sums.spans(start, start - size + 1 + self.length) & _CORE
 
     def describe(self, firsts: np.ndarray, stops: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
         """Content, own hash, id, place of the first window and number of windows of each block."""
@@ -140,8 +142,7 @@ def _recurring_anchors(docs: DataFrame, kind: Repeats) -> np.ndarray:
     def run(batches):
         for anchors, ids in _parts(batches, kind):
             places = anchors.anchor[anchors.blocks(kind.sizes[0])[0]]
-            # 40 bits tell anchors apart well enough to rule most of them out.
-            yield pa.RecordBatch.from_arrays([pa.array((anchors.phrases[places] & np.uint64((1 << 40) - 1)).view(np.int64))],
+            yield pa.RecordBatch.from_arrays([pa.array((anchors.phrases[places] & _CORE).view(np.int64))],
                                              names=["anchor"])
 
     counted = docs.mapInArrow(run, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
@@ -172,7 +173,7 @@ def _named_blocks(docs: DataFrame, kind: Repeats, step: int, cores: np.ndarray,
         found = []
         for anchors, ids in _parts(batches, kind):
             firsts, stops, parent = anchors.blocks(parent_size)
-            open_ = _has(cores, anchors.cores(firsts, parent_size))
+            open_ = _has(cores, anchors.cores(firsts, parent_size) & _MASK)
             if unique is not None:
                 at = np.flatnonzero(open_)
                 open_[at] = _has(unique, anchors.describe(firsts[at], stops[at], ids)["own"])
@@ -180,7 +181,10 @@ def _named_blocks(docs: DataFrame, kind: Repeats, step: int, cores: np.ndarray,
                 firsts, stops, _ = anchors.blocks(size)
                 open_ = open_[parent[firsts]]
             firsts, stops = firsts[open_], stops[open_]
-            found.append({"core": anchors.cores(firsts, size).astype(np.int32), **anchors.describe(firsts, stops, ids)})
+            rows = {"core": anchors.cores(firsts, size).view(np.int64), **anchors.describe(firsts, stops, ids)}
+            if size == 1:  # no further step asks for these
+                rows |= {"core": np.zeros(len(firsts), np.int64), "own": np.zeros(len(firsts), np.int32)}
+            found.append(rows)
         if not found:
             return
         rows = {name: np.concatenate([f[name] for f in found]) for name in found[0]}
@@ -196,7 +200,7 @@ def _named_blocks(docs: DataFrame, kind: Repeats, step: int, cores: np.ndarray,
         yield from table.to_batches(max_chunksize=100_000)
         yield from _joined({name: values[order[known]] for name, values in rows.items()}).to_batches(max_chunksize=100_000)
 
-    blocks = docs.mapInArrow(run, "core int, content long, own int, doc_id long, place long, n long, known boolean")
+    blocks = docs.mapInArrow(run, "core long, content long, own int, doc_id long, place long, n long, known boolean")
     order = ["doc_id", "place"] if kind.within_text else ["doc_id"]
     earlier = F.rank().over(Window.partitionBy("known", "content").orderBy(*order)) > 1
     return blocks.withColumn("repeated", F.col("known") | earlier).select("core", "own", "doc_id", "place", "n", "repeated")
@@ -217,7 +221,8 @@ def repeated_spans(docs: DataFrame, kind: Repeats) -> DataFrame:
         spans = found if spans is None else spans.union(found)
         if step + 1 < len(kind.sizes):
             left = blocks.where("not repeated")
-            cores = _bit_set(left.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select(F.col("core").alias("bit")))
+            cores = _bit_set(left.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+                             .select(F.col("core").bitwiseAND(int(_MASK)).alias("bit")))
             unique = _bit_set(left.select(F.col("own").alias("bit")))
     return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
