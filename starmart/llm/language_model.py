@@ -21,7 +21,7 @@ from starmart.llm.batches import add_columns, by_slice
 from starmart.llm.storage import stored
 from starmart.llm.textbytes import NOT_BLANK, Slice, find_words, lower, per_text, slices
 
-ORDER = 6
+ORDER = 5
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Entries of the model that a task holds at once, about 16 bytes each.

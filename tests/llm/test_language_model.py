@@ -47,7 +47,7 @@ def test_probabilities_sum_to_one_and_parts_agree(spark):
     model = LM.katz_table(texts)
     whole = LM._Model(pa.Table.from_pandas(model.toPandas()), np.ones(256, bool))
     for context in (b"\0\0\0\0\0", b"\0\0the", b"e cat", b"zzzzz", b"aaaaa", b"the c", b"at sa"):
-        grams = int.from_bytes(context, "big") << 8 | np.arange(256)
+        grams = int.from_bytes(context[1 - LM.ORDER:], "big") << 8 | np.arange(256)
         assert (10 ** whole.log10(grams)).sum() == pytest.approx(1, abs=1e-4), context
     together = [r.score for r in LM.score_texts(texts, model).collect()]
     split = [r.score for r in LM.score_texts(texts, model, entries_at_once=20).collect()]
