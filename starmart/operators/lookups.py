@@ -1,24 +1,10 @@
-"""Key lookups against dimensions, with a size check before any broadcast."""
+"""Key lookups against dimensions. Spark chooses each join from the sizes it measures at run time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows. Lookups
-# are projected to a natural key and a surrogate key (two longs), so this is
-# tens of megabytes at most; larger sides use a shuffle join, where adaptive
-# execution splits skewed keys.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small enough."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def lookup_key(
     rows: DataFrame,
     dimension: DataFrame,
@@ -26,7 +12,6 @@ def lookup_key(
     natural_key: str,
     surrogate_key: str,
     required: bool,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach ``surrogate_key`` by matching ``row_column`` to the dimension's natural key.
 
@@ -37,7 +22,6 @@ def lookup_key(
     side = dimension.select(
         F.col(natural_key).alias(f"_lk_{row_column}"), F.col(surrogate_key)
     ).filter(F.col(f"_lk_{row_column}").isNotNull())
-    side = broadcast_if_small(side, max_broadcast_rows)
     joined = rows.join(
         side, rows[row_column] == side[f"_lk_{row_column}"], "inner" if required else "left"
     )

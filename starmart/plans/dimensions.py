@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import cleansing as C
-from starmart.operators.lookups import broadcast_if_small
 from starmart.operators.upsert import upsert_scd1
 from starmart.schemas import (
     DIM_CUSTOMER_COLUMNS,
@@ -114,8 +113,6 @@ def flatten_product_hierarchy(
     cat = categories.select(
         F.col("product_category_id").alias("_cat_id"), F.col("name").alias("_cat_name")
     )
-    sub = broadcast_if_small(sub)
-    cat = broadcast_if_small(cat)
     return (
         products.join(sub, products["product_subcategory_id"] == sub["_sub_id"], "left")
         .join(cat, F.col("_cat_ref") == cat["_cat_id"], "left")

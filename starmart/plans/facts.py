@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.functions import measures as M
 from starmart.functions.calendar import calendar_date_key
 from starmart.functions.cleansing import clean_tracking_number
-from starmart.operators.lookups import broadcast_if_small, lookup_key, new_rows_only
+from starmart.operators.lookups import lookup_key, new_rows_only
 from starmart.operators.ordering import add_row_number
 from starmart.operators.upsert import max_key
 from starmart.schemas import FACT_COLUMNS
@@ -167,7 +167,7 @@ def rejected_order_lines(
     )
     lines = details.select("sales_order_detail_id", "sales_order_id", "product_id", *carry)
     judged = lines.join(order_status, "sales_order_id", "left").join(
-        broadcast_if_small(known_products),
+        known_products,
         lines["product_id"] == known_products["_prod"],
         "left",
     )

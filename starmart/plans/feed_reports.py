@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import line_amount_2dp
-from starmart.operators.lookups import broadcast_if_small
 
 
 def distinct_headers(headers: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def salesperson_territory_mismatch(headers: DataFrame, people: DataFrame) -> Dat
     orders = distinct_headers(headers).select(
         "sales_order_id", "sales_person_id", F.col("territory_id").alias("_order_territory")
     )
-    home = broadcast_if_small(
+    home = (
         people.select(
             F.col("business_entity_id").alias("sales_person_id"),
             F.col("territory_id").alias("home_territory_id"),
@@ -88,7 +87,7 @@ def order_subtotal_mismatch(headers: DataFrame, details: DataFrame) -> DataFrame
 def price_anomaly_lines(details: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines at non-positive quantity, far above list price, or discounted
     beyond their price, with the first rule that applies."""
-    prices = broadcast_if_small(products.select("product_id", "list_price"))
+    prices = products.select("product_id", "list_price")
     joined = details.join(prices, "product_id")
     rule = (
         F.when(F.col("order_qty") <= 0, "non_positive_qty")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import revenue_sum
-from starmart.operators.lookups import broadcast_if_small
 from starmart.operators.ordering import add_rank, add_running_sum
 from starmart.plans.calendar_marks import mark_holidays
 from starmart.plans.facts import FIRST_LOAD_FACT_SQL
@@ -35,7 +34,7 @@ def _with_period(fact: DataFrame) -> DataFrame:
 
 
 def _product_lookup(star: Star, *columns: str) -> DataFrame:
-    return broadcast_if_small(star.dim_product.select("product_key", *columns))
+    return star.dim_product.select("product_key", *columns)
 
 
 def monthly_revenue_by_category(star: Star) -> DataFrame:
@@ -159,7 +158,7 @@ def revenue_rollup_region_territory_year(star: Star) -> DataFrame:
     ``level`` counts the grouping columns in use: 3 for (region, territory,
     year) down to 0 for the grand total.
     """
-    territories = broadcast_if_small(
+    territories = (
         star.dim_territory.select("territory_key", "region_group", "territory_name")
     )
     fact = _with_period(star.fact).join(territories, "territory_key", "left")
@@ -380,7 +379,7 @@ def _orders_of_fact(star: Star) -> DataFrame:
 def shipping_lead_time_by_territory(star: Star) -> DataFrame:
     """Days from order to shipment and late shipments per order territory."""
     orders = _orders_of_fact(star)
-    territories = broadcast_if_small(star.dim_territory.select("territory_key", "territory_id"))
+    territories = star.dim_territory.select("territory_key", "territory_id")
     orders = orders.join(territories, "territory_key", "left")
     lead = F.datediff(order_day("ship_date_key"), order_day("order_date_key"))
     shipped = F.col("ship_date_key").isNotNull()

@@ -84,16 +84,35 @@ class Warehouse:
     def _table(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def dimension(self, name: str) -> DataFrame | None:
-        if not self.spark.catalog.tableExists(self._table(name)):
+    def _published(self, name: str) -> tuple[int, str] | None:
+        """Number and folder of the current snapshot, from the list kept beside the snapshots.
+
+        The list lies in the warehouse's own folder, so every application finds the same
+        snapshot, whatever catalog it has.
+        """
+        try:
+            rows = self.spark.read.schema("number long, path string").parquet(f"{self.root}/dimensions/{name}/published")
+            last = rows.orderBy(F.col("number").desc()).first()
+        except AnalysisException as missing:
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
             return None
-        return self.spark.table(self._table(name))
+        return (last.number, last.path) if last else None
+
+    def dimension(self, name: str) -> DataFrame | None:
+        current = self._published(name)
+        return self.spark.read.parquet(f"{self.root}/{current[1]}") if current else None
 
     def publish_dimension(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as a new snapshot, then switch the table to it. Returns rows."""
-        path = f"{self.root}/dimensions/{name}/snapshot={_run_id()}"
+        snapshot = f"dimensions/{name}/snapshot={_run_id()}"
+        path = f"{self.root}/{snapshot}"
+        earlier = self._published(name)
         df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path).count()
+        number = earlier[0] + 1 if earlier else 1
+        self.spark.createDataFrame([(number, snapshot)], "number long, path string").coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/dimensions/{name}/published")
         if self.spark.catalog.tableExists(self._table(name)):
             self.spark.sql(f"ALTER TABLE {self._table(name)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self._table(name)}")

@@ -521,7 +521,8 @@ def _stream_folders(spark: SparkSession, label: str) -> ST.StreamFolders:
 
 
 def _feed_file(source_dir: str, feed: str) -> ST.FeedFiles:
-    return ST.FeedFiles(source_dir.rstrip("/"), f"{feed}.parquet")
+    # As a pattern, the name stands for one file and for a folder of part files alike.
+    return ST.FeedFiles(f"{source_dir.rstrip('/')}/{{{feed}.parquet}}")
 
 
 def stream_dedup_order_lines(spark, source_dir):

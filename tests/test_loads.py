@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.plans.warehouse import Warehouse
 from starmart.plans import warehouse as W
 from starmart.schemas import STAGING_SCHEMAS
 
@@ -155,3 +156,14 @@ def test_staging_overwrite_and_append(spark, tmp_path):
     assert wh.staged("order_detail").count() == 6
     W.stage_sources(spark, str(src), wh, mode="append")
     assert wh.staged("order_detail").count() == 12
+
+
+def test_another_catalog_finds_the_published_dimension(spark, tmp_path):
+    """A later application, which starts with an empty catalog, must go on with the stored keys."""
+    first = Warehouse.create(spark, str(tmp_path / "wh"))
+    assert first.dimension("dim_territory") is None
+    first.publish_dimension("dim_territory", spark.createDataFrame([(1, 7)], "territory_key long, territory_id long"))
+    later = Warehouse.create(spark, str(tmp_path / "wh"))
+    assert [tuple(r) for r in later.dimension("dim_territory").collect()] == [(1, 7)]
+    later.publish_dimension("dim_territory", spark.createDataFrame([(1, 7), (2, 3)], "territory_key long, territory_id long"))
+    assert first.dimension("dim_territory").count() == 2

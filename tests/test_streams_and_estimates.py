@@ -152,3 +152,11 @@ def test_category_model_learns_from_names(spark):
     predicted = {r.product_id: r.predicted_subcategory_id for r in
                  MO.product_category_inference(df.unionByName(missing), subs).collect()}
     assert predicted == {1000: 4, 1001: 2}
+
+
+def test_streams_read_a_feed_of_part_files(spark, sf_dir, tmp_path):
+    for feed in ("order_detail", "order_header"):
+        scan_source(spark, sf_dir, feed).repartition(3).write.parquet(str(tmp_path / f"{feed}.parquet"))
+    one_file, parts = (sorted(map(tuple, runs.stream_daily_line_revenue(spark, d).collect()))
+                       for d in (sf_dir, str(tmp_path)))
+    assert one_file and parts == one_file
