@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import add_columns, by_slice
@@ -25,7 +25,8 @@ SIMILARITY = 0.8
 #: Of two texts with a similarity of 0.8, one pair in 20,000 agrees in no band.
 BANDS = 25
 ROWS = 5
-#: In buckets of up to so many texts all pairs are compared; in others, every text with the leaders.
+#: In buckets of up to so many texts all pairs are compared; in others, every text with the leaders,
+#: and then texts that are still in different groups.
 ALL_PAIRS = 12
 _SHINGLE_BITS = np.uint64(49)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -88,15 +89,19 @@ def _signed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                        drop=("text",))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of texts to compare, a < b.
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """(bucket, rep, n): the texts of each bucket that holds more than one, and their number."""
+    rows = stored(texts.select("rep", F.explode("bands").alias("bucket")), "bands")
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return stored(rows.join(shared, "bucket"), "shared-bands")
+
+
+def _candidates(rows: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of texts to compare first, a < b.
 
     In a large bucket every text is compared with two leaders: the one that shares most
     buckets with others, most likely the original of the copies, and the one of least id.
     """
-    rows = stored(texts.select("rep", F.explode("bands").alias("bucket")), "bands")
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    rows = stored(rows.join(shared, "bucket"), "shared-bands")
     degree = rows.groupBy("rep").agg(F.sum("n").alias("degree"))
     small = rows.where(F.col("n") <= ALL_PAIRS).groupBy("bucket").agg(F.sort_array(F.collect_list("rep")).alias("reps"))
     pairs = small.select(F.explode("reps").alias("a"), "reps").select("a", F.explode("reps").alias("b")).where("a < b")
@@ -108,31 +113,65 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.union(led).distinct()
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
-    """The pairs whose shingle sets have at least the given Jaccard similarity."""
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(rep, shingles): the distinct shingles of the wanted documents, as 32-bit hashes."""
     def sets(part: Slice) -> list:
         owner, shingle, *_ = _shingles(part)
         bounds = np.searchsorted(owner, np.arange(len(part) + 1))
-        values = (shingle >> np.uint64(17)).astype(np.uint32)
-        return [[values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]]
+        values = (shingle >> np.uint64(17)).astype(np.uint32).view(np.int32)
+        return [[np.unique(values[a:b]) for a, b in zip(bounds, bounds[1:])]]
+
+    texts = docs.select(F.col(doc_id).alias("rep"), F.col(text).alias("text"))
+    return add_columns(texts, "shingles array<int>", lambda b: by_slice(b.column("text"), sets, [pa.list_(pa.int32())]),
+                       drop=("text",)).join(wanted, "rep", "left_semi").dropDuplicates(["rep"])
 
+
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose shingle sets have at least the given Jaccard similarity."""
     def compare(batch: pa.RecordBatch) -> list:
-        def jaccard(x: bytes, y: bytes) -> float:
-            both = np.sort(np.concatenate((np.unique(np.frombuffer(x, np.uint32)), np.unique(np.frombuffer(y, np.uint32)))))
+        def jaccard(x: pa.Scalar, y: pa.Scalar) -> float:
+            both = np.sort(np.concatenate((x.values.to_numpy(), y.values.to_numpy())))
             common = int((both[1:] == both[:-1]).sum())
             return common / max(1, len(both) - common)
-        return [pa.array([jaccard(x.as_py(), y.as_py()) for x, y in zip(batch.column("set_a"), batch.column("set_b"))],
-                         pa.float64())]
+        return [pa.array([jaccard(x, y) for x, y in zip(batch.column("set_a"), batch.column("set_b"))], pa.float64())]
 
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct(), "compared")
-    texts = docs.select(F.col(doc_id).alias("rep"), F.col(text).alias("text"))
-    shingled = stored(add_columns(texts, "shingles binary", lambda b: by_slice(b.column("text"), sets, [pa.binary()]),
-                                  drop=("text",)).join(wanted, "rep", "left_semi").dropDuplicates(["rep"]), "shingles")
-    sides = pairs.join(shingled.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a") \
-        .join(shingled.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b")
+    sides = pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a") \
+        .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b")
     return add_columns(sides, "similarity double", compare, drop=("set_a", "set_b")).where(F.col("similarity") >= similarity)
 
 
+def _open(rows: DataFrame) -> DataFrame:
+    """The rows (bucket, rep, group) of buckets that hold several groups, with the largest of those."""
+    largest = rows.groupBy("bucket", "group").agg(F.count("*").alias("n")) \
+        .groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+    return rows.join(largest.where("groups > 1").drop("groups"), "bucket")
+
+
+def _across_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (a, b) of texts in different groups that may still be similar, a < b.
+
+    They come from large buckets that hold several groups, often texts with a common
+    passage. Ordered from the rarest, the first shingles of two similar texts have one
+    in common: as many as a text may lack of the other, and one more. So only texts
+    that share one of those are compared, and only if they are in different groups and
+    enough shingles follow the first common one in both texts.
+    """
+    named = buckets.where(F.col("n") > ALL_PAIRS).join(groups.withColumnRenamed("id", "rep"), "rep", "left") \
+        .select("bucket", "rep", F.coalesce("component", "rep").alias("group"))
+    texts = stored(_open(named).select("rep", "group").distinct(), "open-texts")
+    rows = stored(sets.join(texts, "rep").select("rep", "group", F.size("shingles").alias("size"),
+                                                 F.explode("shingles").alias("bucket")), "open-shingles")
+    rank = F.row_number().over(Window.partitionBy("rep").orderBy("n", "bucket"))
+    first = rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")), "bucket").withColumn("rank", rank) \
+        .where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1) & (F.col("n") > 1))
+    rows = stored(_open(first.select("bucket", "rep", "group", "size", (F.col("size") - F.col("rank") + 1).alias("rest"))), "rare-shingles")
+    others = rows.where("group <> largest").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("rep", "group", "size", "rest")))
+    needed = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    alike = F.least("rest", "other_rest") >= needed
+    return rows.join(others, "bucket").where((F.col("group") != F.col("other_group")) & alike) \
+        .select(F.least("rep", "other_rep").alias("a"), F.greatest("rep", "other_rep").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id, n_links): each document's group, named by its least id.
@@ -145,7 +184,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     signed = stored(_signed(docs.where(F.col(doc_id).isNotNull()), doc_id, text), "signatures")
     texts = stored(signed.where(F.size("bands") > 0).groupBy("words_a", "words_b")
                    .agg(F.min("doc_id").alias("rep"), F.any_value("bands").alias("bands")), "texts")
-    links = stored(_similar(docs, stored(_candidates(texts), "candidates"), doc_id, text, similarity), "links")
+    buckets = _shared_buckets(texts)
+    sets = stored(_shingle_sets(docs, buckets.select("rep").distinct(), doc_id, text), "shingles")
+    links = stored(_similar(stored(_candidates(buckets), "candidates"), sets, similarity), "links")
+    across = _across_groups(buckets, linked_components(links.select("a", "b")), sets, similarity)
+    links = links.union(stored(_similar(stored(across, "candidates-across"), sets, similarity), "links-across"))
     groups = linked_components(links.select("a", "b"))
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     named = stored(texts.select("words_a", "words_b", F.col("rep").alias("id")).join(groups, "id", "left")

@@ -73,7 +73,10 @@ def test_repeats_of_nothing(spark):
     assert {r.doc_id: bytes(r.kept) for r in RP.remove_repeats(docs, RP.BYTE_STRINGS).collect()} == {1: b"a", 2: b""}
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("all_pairs", [ND.ALL_PAIRS, 0])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, all_pairs):
+    """With 0, all buckets count as large, where texts meet leaders and then other groups."""
+    monkeypatch.setattr(ND, "ALL_PAIRS", all_pairs)
     rng = random.Random(5)
     texts = {}
     for origin in range(40):
