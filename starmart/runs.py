@@ -189,7 +189,9 @@ def _extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_detail_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.parse_extract_lines(_extract_lines(spark, source_dir))
+    """The valid records, also staged as order lines; invalid lines go to a quarantine table."""
+    folder = new_run_folder(spark, "extract")
+    return X.load_extract(_extract_lines(spark, source_dir), f"{folder}/order_detail", f"{folder}/quarantine")
 
 
 def extract_line_errors(spark: SparkSession, source_dir: str) -> DataFrame:

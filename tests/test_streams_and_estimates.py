@@ -3,13 +3,16 @@ category model, each against an exact or brute-force version."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from starmart import runs
 from starmart.plans import approximate as AP
 from starmart.plans import models as MO
+from starmart.schemas import STAGING_SCHEMAS
 from starmart.sources.feeds import read_feeds, scan_source
 from starmart.streaming import feeds as ST
 
@@ -45,8 +48,15 @@ def test_stream_daily_revenue_matches_batch(spark, sf_dir):
     assert streamed == {r.d: (r.n, r.r) for r in batch.collect()}
 
 
-def test_stream_fact_load_matches_batch_load(spark, sf_dir):
-    streamed = runs.stream_fact_load(spark, sf_dir)
+def test_stream_fact_load_matches_batch_load(spark, sf_dir, tmp_path):
+    for feed in Path(sf_dir).iterdir():
+        if feed.name != "order_detail.parquet":
+            (tmp_path / feed.name).symlink_to(feed)
+    # Made up for the test: each line comes again under its id with an unknown product, which is rejected.
+    lines = scan_source(spark, sf_dir, "order_detail")
+    lines.withColumn("product_id", F.lit(-1).cast("long")).filter("sales_order_detail_id is not null") \
+        .unionByName(lines).coalesce(1).write.parquet(str(tmp_path / "order_detail.parquet"))
+    streamed = runs.stream_fact_load(spark, str(tmp_path))
     batch = runs.load_fact_sales(spark, sf_dir)
     def per_id(df):
         return {r[0]: r[1] for r in df.filter("sales_order_detail_id is not null")
@@ -160,3 +170,21 @@ def test_streams_read_a_feed_of_part_files(spark, sf_dir, tmp_path):
     one_file, parts = (sorted(map(tuple, runs.stream_daily_line_revenue(spark, d).collect()))
                        for d in (sf_dir, str(tmp_path)))
     assert one_file and parts == one_file
+
+
+def test_late_line_alerts_ignore_clock_changes(spark, tmp_path):
+    """Lines 30 days after their order, to the second and one second later, across a change to summer time."""
+    ordered = dt.datetime(2014, 3, 1, 12)
+    late = [ordered + dt.timedelta(days=30), ordered + dt.timedelta(days=30, seconds=1)]
+    schema = STAGING_SCHEMAS["order_detail"]
+    rows = [tuple({"sales_order_id": 1, "sales_order_detail_id": i, "modified_date": t}.get(f.name) for f in schema)
+            for i, t in enumerate(late)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "lines"))
+    headers = spark.createDataFrame([(1, ordered)], "sales_order_id long, order_date timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        alerts = ST.late_line_alerts(spark, ST.FeedFiles(str(tmp_path / "lines")), headers, ST.StreamFolders(str(tmp_path / "out")))
+        assert [(r.sales_order_detail_id, r.delay_days) for r in alerts.collect()] == [(1, 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
