@@ -35,6 +35,14 @@ def _to_least_neighbour(links: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every linked id points at one other id only, which itself points nowhere."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+                                          F.struct(F.col("b").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("in")))).alias("end"))
+    counts = ends.groupBy("end.id").agg(F.sum("end.out").alias("out"), F.max("end.in").alias("in"))
+    return counts.where(F.col("out") + F.col("in") > 1).where("out > 0").isEmpty()
+
+
 def linked_components(links: DataFrame) -> DataFrame:
     """(id, component) of every id in `links` (a, b); a component is named by its least id.
 
@@ -45,12 +53,7 @@ def linked_components(links: DataFrame) -> DataFrame:
     known = links.where("a is not null and b is not null")
     state = _stored(known.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).where("id is not null").distinct()
-    before = None
-    while True:
-        after = state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == before:
-            break
-        before = after
+    while not _settled(state):
         state = _stored(_to_least_neighbour(_to_least_neighbour(state, True), False))
     return ends.join(state, F.col("id") == F.col("a"), "left").select("id", F.coalesce("b", "id").alias("component"))
 
