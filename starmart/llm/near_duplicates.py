@@ -187,9 +187,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     buckets = _shared_buckets(texts)
     sets = stored(_shingle_sets(docs, buckets.select("rep").distinct(), doc_id, text), "shingles")
     links = stored(_similar(stored(_candidates(buckets), "candidates"), sets, similarity), "links")
-    across = _across_groups(buckets, linked_components(links.select("a", "b")), sets, similarity)
-    links = links.union(stored(_similar(stored(across, "candidates-across"), sets, similarity), "links-across"))
-    groups = linked_components(links.select("a", "b"))
+    groups = stored(linked_components(links.select("a", "b")), "groups")
+    across = _across_groups(buckets, groups, sets, similarity)
+    added = stored(_similar(stored(across, "candidates-across"), sets, similarity), "links-across")
+    links = links.union(added)
+    groups = linked_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(added.select("a", "b")))
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     named = stored(texts.select("words_a", "words_b", F.col("rep").alias("id")).join(groups, "id", "left")
                    .join(degree, "id", "left").select("words_a", "words_b", F.coalesce("component", "id").alias("group_id"),
