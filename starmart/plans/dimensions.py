@@ -102,8 +102,7 @@ def flatten_product_hierarchy(
 ) -> DataFrame:
     """Products left-joined to their subcategory and that to its category.
 
-    A missing link at either level keeps the product. Both lookups are
-    broadcast only after their size is checked.
+    A missing link at either level keeps the product.
     """
     sub = subcategories.select(
         F.col("product_subcategory_id").alias("_sub_id"),

@@ -128,14 +128,14 @@ def with_order_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("order_year", (F.col("order_date_key") / 10000).cast("int"))
 
 
-def rejected_order_lines(
+def judged_order_lines(
     details: DataFrame,
     headers: DataFrame,
     products: DataFrame,
     customers: DataFrame,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Order lines a fact load drops, with the first reason that applies.
+    """Order lines with the first reason to drop them, NULL for lines that load.
 
     Reasons in order: ``no_header`` (no header with the line's order id),
     ``no_product`` (product id NULL or unknown), ``no_customer`` (the header's
@@ -176,20 +176,27 @@ def rejected_order_lines(
         .when(F.col("_product_known").isNull(), "no_product")
         .when(~F.col("_customer_known"), "no_customer")
     )
-    return (
-        judged.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select(
-            "sales_order_detail_id",
-            "sales_order_id",
-            "product_id",
-            F.when(F.col("_has_header").isNotNull(), F.col("customer_id")).alias("customer_id"),
-            "reason",
-            *carry,
-        )
+    return judged.select(
+        "sales_order_detail_id",
+        "sales_order_id",
+        "product_id",
+        F.when(F.col("_has_header").isNotNull(), F.col("customer_id")).alias("customer_id"),
+        reason.alias("reason"),
+        *carry,
     )
 
 
+def rejected_order_lines(
+    details: DataFrame,
+    headers: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Order lines a fact load drops, with the first reason that applies."""
+    return judged_order_lines(details, headers, products, customers, carry).filter("reason is not null")
+
+
 def _date_key_sql(ts: str) -> str:
     d = f"CAST({ts} AS DATE)"
     return (

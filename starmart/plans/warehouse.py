@@ -10,7 +10,8 @@ Storage layout under one root folder (a shared file system or object store):
 
 A dimension is published by writing a complete new snapshot and then pointing
 its catalog table at it (``ALTER TABLE ... SET LOCATION``), so readers never see
-a half-written dimension and a failed load leaves the previous one in place.
+a half-written dimension and a failed load leaves the previous one in place. The
+fact is a view beside those tables, so the whole star can be queried in SQL.
 Fact appends go through Spark's file commit protocol: a stopped job leaves no
 committed file behind, and a rerun skips line ids that are already stored.
 """
@@ -147,6 +148,8 @@ class Warehouse:
         with_order_year(rows).write.mode("append").partitionBy("order_year").parquet(
             self.fact_path
         )
+        if not self.spark.catalog.tableExists(self._table("fact_sales")):
+            self.spark.sql(f"CREATE VIEW {self._table('fact_sales')} AS SELECT * FROM parquet.`{self.fact_path}`")
 
     # ------------------------------------------------------------ reports
     def write_report(self, job: str, report: DataFrame) -> str:

@@ -23,6 +23,7 @@ from starmart.plans import calendar_marks as CM
 from starmart.plans import customers as CU
 from starmart.plans import dimensions as D
 from starmart.plans import feed_reports as FR
+from starmart.plans import load_history as LH
 from starmart.plans import models as MO
 from starmart.plans import reports as R
 from starmart.plans import warehouse as W
@@ -284,6 +285,39 @@ def mark_data_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     return cal.select("date_key", "is_data_available", "is_latest_data_available")
 
 
+def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the calendar, with holidays and the days that have orders marked, as a dimension."""
+    star = _star(spark, source_dir)
+    calendar = CM.mark_holidays(build_calendar(spark), read_holidays(spark, source_dir))
+    wh = _warehouse(spark, "calendar")
+    wh.publish_dimension("dim_date", CM.mark_data_availability(calendar, star.fact))
+    return wh.dimension("dim_date")
+
+
+# ------------------------------------------------------------------ load history
+
+def fact_load_rejections_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that monthly fact loads reject, stored for each load and counted by reason and order month."""
+    rejected = LH.store_monthly_rejections(_warehouse(spark, "rejections"), read_feeds(spark, source_dir))
+    return LH.rejections_report(rejected)
+
+
+def dimension_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The snapshots that the first load and later deliveries write of each dimension, with what changed."""
+    feeds = read_feeds(spark, source_dir)
+    addresses, levels = feeds["customer_address"], (feeds["product_subcategory"], feeds["product_category"])
+    wh = _warehouse(spark, "snapshots")
+    LH.publish_first(wh, "dim_customer", D.load_dim_customer(feeds["individual_customer"], addresses))
+    LH.publish_first(wh, "dim_product", D.load_dim_product(feeds["product"], *levels))
+    LH.publish_first(wh, "dim_sales_person", D.load_dim_sales_person(feeds["sales_person"]))
+    LH.publish_first(wh, "dim_territory", D.load_dim_territory(feeds["sales_territory"]))
+    LH.upsert_deliveries(wh, "dim_customer", scan_source(spark, source_dir, "customer_delivery"), "customer_id",
+                         "customer_key", lambda rows: D.clean_customers(rows, addresses))
+    LH.upsert_deliveries(wh, "dim_product", scan_source(spark, source_dir, "product_delivery"), "product_id",
+                         "product_key", lambda rows: D.clean_products(rows, *levels))
+    return LH.snapshot_history(wh)
+
+
 # ------------------------------------------------------------------ fact loads
 
 def _stored_fact(wh: W.Warehouse) -> DataFrame:
