@@ -6,10 +6,12 @@ import datetime as dt
 
 import pytest
 from conftest import assert_same_rows, data_dir, duck
+from test_loads import feeds
 
 from starmart import runs
+from starmart.functions.calendar import build_calendar
 from starmart.plans import load_history as LH
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import Warehouse, load_warehouse
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -53,3 +55,18 @@ def test_stored_calendar_has_all_marks(spark, sf_dir):
                       if r.order_date_key}
     assert [r.date_key for r in days.where("is_latest_data_available = 1").collect()] == [max(marked)]
     assert days.where("is_holiday_sl and holiday_sl is null").isEmpty() and not days.where("is_holiday_sl").isEmpty()
+
+
+def test_stored_star_joins_in_sql(spark, tmp_path):
+    wh = Warehouse.create(spark, str(tmp_path))
+    load_warehouse(wh, feeds(spark))
+    wh.publish_dimension("dim_date", build_calendar(spark))
+    spark.sql(f"USE {wh.database}")
+    joined = spark.sql("""
+        SELECT d.year, p.product_name, c.customer_id, f.line_total FROM fact_sales f
+        JOIN dim_date d ON d.date_key = f.order_date_key JOIN dim_product p USING (product_key)
+        JOIN dim_customer c USING (customer_key) LEFT JOIN dim_sales_person s USING (sales_person_key)
+        LEFT JOIN dim_territory t ON t.territory_key = f.territory_key""")
+    found = joined.count()
+    spark.sql("USE default")
+    assert found == wh.fact().count() > 0
