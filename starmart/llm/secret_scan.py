@@ -34,11 +34,15 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+#: A key from its first line through its last. Where the last line is missing, the lines of key text that follow
+#: the first. No other block may begin in between.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:(?:\s++[A-Za-z0-9+/=]{40,}+)++(?:\s++[A-Za-z0-9+/=]++(?=[\x20\r]*+(?:\n|\z)))?+)?+)")
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("hosting_token", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
