@@ -4,8 +4,10 @@ Texts with equal words are put together first; the rest works on one document fo
 each distinct text. Its word shingles, weighted by how often they occur, give a
 ProbMinHash signature: each shingle arrives at random registers in a Poisson
 process whose rate is its weight, registers keep their first arrival, and a text is
-done once no shingle can come earlier. Texts that agree in all registers of a band
-are candidates, compared exactly by their shingles, and linked texts form groups.
+done once no shingle can come earlier. A second signature, with all weights 1, finds
+texts that differ mostly in how often they repeat a passage. Texts that agree in all
+registers of a band are candidates, compared exactly by their sets of shingles, and
+linked texts form groups.
 """
 
 from __future__ import annotations
@@ -71,16 +73,26 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
     return holder.reshape(texts, registers)
 
 
+def _bands(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+    """A hash of each band of each text's signature."""
+    held = signatures(text, shingle, weight, texts, BANDS * ROWS).reshape(-1, ROWS)
+    bands = np.tile(np.arange(BANDS, dtype=np.uint64), texts)
+    for row in range(ROWS):
+        bands = mix(bands * _STEP + held[:, row])
+    return bands.view(np.int64).reshape(-1, BANDS)
+
+
 def _signed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, words_a, words_b, bands): hashes of all words and of each band; no bands without words."""
     def measure(part: Slice) -> list:
         owner, shingle, n, *whole = _shingles(part)
-        held = signatures(owner, shingle, n, len(part), BANDS * ROWS).reshape(-1, ROWS)
-        bands = np.tile(np.arange(BANDS, dtype=np.uint64), len(part))
-        for row in range(ROWS):
-            bands = mix(bands * _STEP + held[:, row])
+        rows = list(_bands(owner, shingle, np.ones(len(n)), len(part)))
+        # Without repeated shingles both signatures are the same.
+        repeating = np.unique(owner[n > 1])
+        at = np.flatnonzero(np.isin(owner, repeating))
+        for text, more in zip(repeating, _bands(np.searchsorted(repeating, owner[at]), shingle[at], n[at], len(repeating))):
+            rows[text] = np.union1d(rows[text], more)
         some = np.bincount(owner, minlength=len(part)) > 0
-        rows = bands.view(np.int64).reshape(-1, BANDS)
         return [*(w.view(np.int64) for w in whole), [r if s else [] for r, s in zip(rows, some)]]
 
     return add_columns(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),

@@ -111,3 +111,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, all_pairs):
     kept = ND.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.count() == len(set(got.values()))
     assert ND.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_copies_that_repeat_a_line_are_found(spark):
+    rng = random.Random(6)
+    rows = []
+    for pair in range(20):
+        words = [f"w{rng.randint(0, 99_999)}" for _ in range(420)]
+        rows += [(2 * pair, " ".join(words[:400])), (2 * pair + 1, " ".join(words[:400] + words[400:] * 50))]
+    groups = ND.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: i // 2 * 2 for i in range(40)}
