@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.llm import decontamination as DC
 from starmart.llm import labels as LB
-from starmart.llm import language_model as LM
 from starmart.llm import mixing as MX
 from starmart.llm import near_duplicates as ND
 from starmart.llm import quality_classifier as QC
@@ -16,6 +15,7 @@ from starmart.llm import repeats as RP
 from starmart.llm import secret_scan as SS
 from starmart.llm import toxicity as TX
 from starmart.llm import word_frequencies as WF
+from starmart.llm import word_model as WM
 from starmart.session import new_run_folder
 
 #: Wanted shares of tokens by language.
@@ -112,6 +112,5 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = LB.fold(F.col("doc_id"), 7) == 2
     train = docs.where(~held_out)
-    scores = LM.score_texts(docs, LM.katz_table(train)).groupBy("doc_id").agg(F.sum("score").alias("score"))
-    return WF.score_by_frequency(docs, train).join(scores, "doc_id") \
+    return WF.score_by_frequency(docs, train).join(WM.score_by_words(docs, train), "doc_id") \
         .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

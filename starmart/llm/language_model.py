@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import add_columns, by_slice
@@ -80,6 +80,14 @@ def _discounts(counts: DataFrame) -> list[float]:
     return factors
 
 
+def discount(counts: DataFrame) -> Column:
+    """What is left of the count n of each n-gram of a table."""
+    factor = F.lit(1.0)
+    for r, value in enumerate(_discounts(counts), 1):
+        factor = F.when(F.col("n") == r, value).otherwise(factor)
+    return factor * F.col("n")
+
+
 def katz_table(texts: DataFrame) -> DataFrame:
     """The model as a stored table (length, gram, logp, backoff), in partitions by length.
 
@@ -95,13 +103,11 @@ def katz_table(texts: DataFrame) -> DataFrame:
     for length in range(1, ORDER + 1):
         mask = (1 << 8 * length) - 1
         counts = longest.groupBy(F.col("gram").bitwiseAND(mask).alias("gram")).agg(F.sum("n").alias("n"))
-        factor = F.lit(1.0)
-        for r, value in enumerate(_discounts(counts), 1):
-            factor = F.when(F.col("n") == r, value).otherwise(factor)
+        kept = discount(counts)
         context = F.shiftright("gram", 8)
         totals = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
         p = counts.withColumn("context", context).join(totals, "context") \
-            .select("gram", "context", (factor * F.col("n") / (F.col("total") + 1)).alias("p"))
+            .select("gram", "context", (kept / (F.col("total") + 1)).alias("p"))
         if lower_p is None:
             p = p.withColumn("shorter", F.lit(1 / 256))
         else:
@@ -179,9 +185,20 @@ class _Model:
         return result
 
 
-def score_texts(docs: DataFrame, model: DataFrame, text: str = "text", entries_at_once: int = ENTRIES_AT_ONCE) -> DataFrame:
+def _each_word(part: Slice) -> tuple[Slice, np.ndarray]:
+    """The words of all texts, and an empty one after each text, as texts of their own; and the bounds of the texts."""
+    words = find_words(part, NOT_BLANK)
+    sizes = np.insert(words.ends - words.starts, words.bounds[1:], 0)
+    return Slice(0, part.data[NOT_BLANK[part.data]], np.concatenate(([0], np.cumsum(sizes)))), words.bounds + np.arange(len(part) + 1)
+
+
+def score_texts(docs: DataFrame, model: DataFrame, text: str = "text", entries_at_once: int = ENTRIES_AT_ONCE,
+                by_word: bool = False, start: float = 0.0) -> DataFrame:
     """`docs` with score, the log10 probability of each text; a null text is only an end.
 
+    With `by_word`, each word and the end of the text count as texts of their own, and
+    `start` is added for each of them.
+
     What a symbol needs of the model depends on the byte before it. A model beyond
     `entries_at_once` is split by that byte, and the documents pass the parts in turn.
     """
@@ -206,9 +223,10 @@ def score_texts(docs: DataFrame, model: DataFrame, text: str = "text", entries_a
         rows = entries.where(F.col("byte").isNull() | F.col("byte").isin(part)).drop("byte").toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(_Model(rows, np.isin(np.arange(256), part)))
 
-        def measure(texts: Slice, shared=shared) -> list[np.ndarray]:
-            grams, bounds = _symbols(texts)
-            return [per_text(shared.value.log10(grams), bounds)]
+        def measure(texts: Slice, shared=shared, first=0.0 if part is not parts[0] else start) -> list[np.ndarray]:
+            parts, of_text = _each_word(texts) if by_word else (texts, np.arange(len(texts) + 1))
+            grams, bounds = _symbols(parts)
+            return [per_text(shared.value.log10(grams), bounds[of_text]) + first * np.diff(of_text)]
 
         def compute(batch: pa.RecordBatch, measure=measure) -> list:
             return [pc.add(by_slice(batch.column(text), measure, [pa.float64()])[0], batch.column("score"))]

@@ -14,6 +14,7 @@ from conftest import data_dir
 
 from starmart.llm import jobs
 from starmart.llm import language_model as LM
+from starmart.llm import word_model as WM
 
 TEXTS = ["The cat sat.", "the  dog sat\non the mat", None, "", " é cat ", "a" * 300]  # made up
 
@@ -59,3 +60,13 @@ def test_a_model_of_nothing_is_uniform(spark):
     texts = spark.createDataFrame([("ab",)], "text string")
     score = LM.score_texts(texts, LM.katz_table(texts.limit(0))).first().score
     assert score == pytest.approx(-3 * math.log10(256))
+
+
+def test_word_order_is_learnt_beyond_a_few_letters(spark):
+    # Made up: the first words differ only in letters far before the second ones.
+    train = spark.createDataFrame([("northwards one",), ("southwards two",)] * 20, "text string")
+    docs = spark.createDataFrame([(1, "northwards one"), (2, "northwards two"), (3, "northwards xyz"), (4, None)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in WM.score_by_words(docs, train).collect()}
+    assert score[1] > score[2] + 0.5 and score[2] > score[3] + 0.5 and score[4] < 0
+    untrained = {r.doc_id: r.score for r in WM.score_by_words(docs, train.limit(0)).collect()}
+    assert untrained[4] == pytest.approx(-math.log10(256)) and untrained[1] == pytest.approx(-16 * math.log10(256))
