@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.llm import decontamination as DC
 from starmart.llm import labels as LB
-from starmart.llm import merkle as MK
 from starmart.llm import mixing as MX
 from starmart.llm import near_duplicates as ND
 from starmart.llm import quality_classifier as QC
@@ -115,22 +114,3 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     train = docs.where(~held_out)
     return WF.score_by_frequency(docs, train).join(WM.score_by_words(docs, train), "doc_id") \
         .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
-
-
-#: The columns of a document that its leaf in the manifest proves.
-DOCUMENT_VALUES = ("doc_id", "source", "lang", "n_chars", "text")
-
-
-def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, its leaf in the dataset's hash tree, the roots above it and a digest of its proof.
-
-    As an audit of the proofs, a seventh of the documents is checked with a wrong number of
-    characters: `verified` must be false for these, unless they have none.
-    """
-    docs = _table(spark, folder, "documents").select(*DOCUMENT_VALUES)
-    tampered = [F.col(v) + 1 if v == "n_chars" else F.col(v) for v in DOCUMENT_VALUES]
-    claimed = F.when(LB.fold(F.col("doc_id"), 7) == 0, MK.row_hash(tampered))
-    manifest = MK.build_manifest(docs, "doc_id", "lang", DOCUMENT_VALUES, {"claimed": claimed})
-    return manifest.select("doc_id", "leaf", "subroot", "root", F.sha2(MK.siblings(F.col("steps")), 256).alias("proof_sha256"),
-                           MK.fold(F.coalesce("claimed", "leaf"), F.col("steps")).alias("folded_root")) \
-        .withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -8,8 +8,11 @@ from collections import defaultdict
 
 import pytest
 
-from starmart.llm import jobs, merkle
+from pyspark.sql import functions as F
 
+from starmart.llm import merkle
+
+VALUES = ("doc_id", "source", "lang", "n_chars", "text")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, leaf string, _tree int"
 
 
@@ -57,9 +60,14 @@ def _expected(rows):
     return found
 
 
-def _rows(spark, tmp_path, rows):
-    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
-    return [tuple(r) for r in jobs.dataset_manifest(spark, str(tmp_path)).collect()]
+def _found(docs):
+    """The manifest's rows, folded from a wrong leaf where 7 divides the checksum of the id."""
+    wrong = merkle.row_hash([F.expr("n_chars + 1") if v == "n_chars" else F.col(v) for v in VALUES])
+    claimed = {"claimed": F.when(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 0, wrong)}
+    rows = merkle.build_manifest(docs, "doc_id", "lang", VALUES, claimed).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("steps")), 256),
+        merkle.fold(F.coalesce("claimed", "leaf"), F.col("steps")).alias("folded"), F.expr("folded = root"))
+    return [tuple(r) for r in rows.collect()]
 
 
 def _by_text(rows):
@@ -75,19 +83,19 @@ ODD_ROWS = [
 
 
 @pytest.mark.parametrize("levels", [2, 12])
-def test_proofs(spark, tmp_path, monkeypatch, levels):
+def test_proofs(spark, monkeypatch, levels):
     monkeypatch.setattr(merkle, "LEVELS", levels)
     monkeypatch.setattr(merkle, "BLOCK", 1 << levels)
-    found = _rows(spark, tmp_path, ODD_ROWS)
+    found = _found(spark.createDataFrame(ODD_ROWS, SCHEMA))
     assert _by_text(found) == _by_text(_expected(ODD_ROWS))
     assert {row[-1] for row in found} == {True, False}
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:1]])
-def test_few_rows(spark, tmp_path, rows):
-    assert _rows(spark, tmp_path, rows) == _expected(rows) if rows else _rows(spark, tmp_path, rows) == []
+def test_few_rows(spark, rows):
+    assert _found(spark.createDataFrame(rows, SCHEMA)) == (_expected(rows) if rows else [])
 
 
 def test_given_documents(spark, sf01_dir):
-    docs = spark.read.parquet(f"{sf01_dir}/documents.parquet").select("doc_id", "text", "lang", "source", "n_chars").collect()
-    assert _by_text(tuple(r) for r in jobs.dataset_manifest(spark, sf01_dir).collect()) == _by_text(_expected(docs))
+    docs = spark.read.parquet(f"{sf01_dir}/documents.parquet").select("doc_id", "text", "lang", "source", "n_chars")
+    assert _by_text(_found(docs)) == _by_text(_expected(docs.collect()))
