@@ -38,11 +38,11 @@ class Dimensions:
 REJECT_REASONS = ("no_header", "no_product", "no_customer")
 
 
-def resolve_order_keys(headers: DataFrame, dims: Dimensions) -> DataFrame:
+def resolve_order_keys(headers: DataFrame, dims: Dimensions, customer_required: bool = True) -> DataFrame:
     """Order headers with customer, salesperson, territory and date keys.
 
-    The customer key is required (an unknown customer drops the order); the
-    salesperson and territory keys are NULL on a miss.
+    An unknown customer drops the order, unless ``customer_required`` is false: then its
+    key is NULL and ``customer_id`` stays. The salesperson and territory keys are NULL on a miss.
     """
     h = headers.select(
         "sales_order_id", "customer_id", "sales_person_id", "territory_id",
@@ -52,11 +52,11 @@ def resolve_order_keys(headers: DataFrame, dims: Dimensions) -> DataFrame:
         "freight", "tax_amt",
         M.total_due("sub_total", "tax_amt", "freight").alias("total_due"),
     )
-    h = lookup_key(h, dims.customer, "customer_id", "customer_id", "customer_key", True)
+    h = lookup_key(h, dims.customer, "customer_id", "customer_id", "customer_key", customer_required)
     h = lookup_key(h, dims.sales_person, "sales_person_id", "sales_person_id",
                    "sales_person_key", False)
     h = lookup_key(h, dims.territory, "territory_id", "territory_id", "territory_key", False)
-    return h.drop("customer_id", "sales_person_id", "territory_id")
+    return h.drop("sales_person_id", "territory_id", *(["customer_id"] if customer_required else []))
 
 
 def fact_rows(
@@ -84,6 +84,10 @@ def fact_rows(
     orders = resolved_orders if resolved_orders is not None else resolve_order_keys(headers, dims)
     joined = lines.join(orders, "sales_order_id", "inner")
     joined = lookup_key(joined, dims.product, "product_id", "product_id", "product_key", True)
+    return _with_measures(joined, discount_kind, carry)
+
+
+def _with_measures(joined: DataFrame, discount_kind: str, carry: tuple[str, ...]) -> DataFrame:
     return joined.select(
         "sales_order_detail_id", "sales_order_id", "product_key", "customer_key",
         "sales_person_key", "territory_key", "order_date_key", "due_date_key",
@@ -100,6 +104,53 @@ def fact_rows(
     )
 
 
+LINE = "_line"
+
+
+def judged_fact_rows(
+    details: DataFrame, headers: DataFrame, dims: Dimensions, existing: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """The rows of :func:`fact_rows` and, with a ``reason``, those of new lines that cannot load.
+
+    Both come from the same joins. ``_line`` numbers the lines, of which several rows may
+    come; ``product_id`` and ``customer_id`` are those of the line and its order. Store the
+    result before using it twice, since the numbers may differ between evaluations.
+    """
+    lines = new_rows_only(details, existing, "sales_order_detail_id").select(
+        "sales_order_id", "sales_order_detail_id", "product_id",
+        clean_tracking_number("carrier_tracking_number").alias("carrier_tracking_number"),
+        "order_qty", "unit_price", "unit_price_discount", *carry,
+    ).withColumn(LINE, F.monotonically_increasing_id())
+    orders = resolve_order_keys(headers, dims, customer_required=False).withColumn("_has_header", F.lit(True))
+    joined = lines.join(orders, "sales_order_id", "left")
+    joined = lookup_key(joined, dims.product, "product_id", "product_id", "product_key", False)
+    reason = F.when(F.col("_has_header").isNull(), "no_header").when(F.col("product_key").isNull(), "no_product") \
+        .when(F.col("customer_key").isNull(), "no_customer")
+    return _with_measures(joined.withColumn("reason", reason), "amount",
+                          (*carry, "reason", "product_id", "customer_id", LINE))
+
+
+def load_counts(judged: DataFrame) -> dict[str, int]:
+    """Of a load: fact rows, rejected lines, lines without a line id, and line ids that several lines have."""
+    of_line = judged.groupBy(LINE, "sales_order_detail_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("written"), F.max(F.col("reason").isNotNull()).alias("rejected"))
+    of_id = of_line.groupBy("sales_order_detail_id").agg(
+        F.count("*").alias("lines"), F.sum("written").alias("written"), F.count_if("rejected").alias("rejected"))
+    no_id = F.col("sales_order_detail_id").isNull()
+    counts = of_id.agg(
+        F.sum("written").alias("rows_written"), F.sum("rejected").alias("rows_rejected"),
+        F.sum(F.when(no_id, F.col("lines"))).alias("null_line_ids"),
+        F.count_if(~no_id & (F.col("lines") > 1)).alias("repeated_line_ids")).first()
+    return {name: int(n or 0) for name, n in counts.asDict().items()}
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The lines that cannot load, once each, with the first reason."""
+    return judged.where(F.col("reason").isNotNull()).dropDuplicates([LINE]).select(
+        "sales_order_detail_id", "sales_order_id", "product_id", "customer_id", "reason")
+
+
 def key_fact_rows(rows: DataFrame, start: int) -> DataFrame:
     """Number new fact rows above ``start`` by line id, then the other columns."""
     keyed = add_row_number(rows, list(FACT_COLUMNS[1:]), "fact_sales_order_detail_key", start=start)

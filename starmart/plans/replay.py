@@ -8,23 +8,23 @@ outcome be counted per source line without comparing row contents.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.ordering import add_row_number
 from starmart.plans import dimensions as D
 from starmart.plans.facts import (
     Dimensions,
     fact_rows,
     key_fact_rows,
     rejected_order_lines,
-    resolve_order_keys,
 )
 from starmart.plans.star import Star
 from starmart.plans.warehouse import Warehouse
+from starmart.schemas import FACT_COLUMNS
 
 LINE_TAG = "_line_tag"
+MONTH = "_month"
 
 
 def tag_lines(details: DataFrame) -> DataFrame:
@@ -32,20 +32,6 @@ def tag_lines(details: DataFrame) -> DataFrame:
     return details.withColumn(LINE_TAG, F.monotonically_increasing_id()).checkpoint()
 
 
-def _month_starts(details: DataFrame) -> list[dt.date]:
-    bounds = details.agg(
-        F.min(F.trunc(F.to_date("modified_date"), "month")),
-        F.max(F.trunc(F.to_date("modified_date"), "month")),
-    ).first()
-    if bounds[0] is None:
-        return []
-    months, m = [], bounds[0]
-    while m <= bounds[1]:
-        months.append(m)
-        m = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
-    return months
-
-
 def _append_keyed(wh: Warehouse, rows: DataFrame, start: int) -> int:
     keyed = key_fact_rows(rows, start).checkpoint()
     n = keyed.count()
@@ -55,21 +41,21 @@ def _append_keyed(wh: Warehouse, rows: DataFrame, start: int) -> int:
 
 
 def replay_monthly(wh: Warehouse, details: DataFrame, headers: DataFrame, dims: Dimensions) -> int:
-    """Load the lines month by month of modified date, each run against the fact
-    the previous runs left. Headers and dimensions are complete in every run.
-    Returns the number of runs."""
-    resolved = resolve_order_keys(headers, dims).checkpoint()
-    months = _month_starts(details)
-    start = 0
-    for m in months:
-        nxt = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
-        batch = details.filter(
-            (F.col("modified_date") >= F.lit(m).cast("timestamp_ntz"))
-            & (F.col("modified_date") < F.lit(nxt).cast("timestamp_ntz"))
-        )
-        rows = fact_rows(batch, headers, dims, wh.fact(), resolved_orders=resolved)
-        start += _append_keyed(wh, rows, start)
-    return len(months)
+    """Load the lines month by month of modified date, into an empty fact. Returns the number of loads.
+
+    Headers and dimensions are complete in every month, so a line id is loaded in its
+    first month with a loadable line, and its lines of later months are skipped. So all
+    months are computed and written in one pass; then each is committed as a load of its own.
+    """
+    months = details.withColumn(MONTH, F.date_format("modified_date", "yyyy-MM"))
+    rows = fact_rows(months, headers, dims, carry=(MONTH,))
+    first = rows.where("sales_order_detail_id is not null").groupBy("sales_order_detail_id").agg(F.min(MONTH).alias("_first"))
+    loaded = rows.join(first, "sales_order_detail_id", "left").where(F.col("_first").isNull() | (F.col("_first") == F.col(MONTH)))
+    in_month = [F.col(c).asc_nulls_last() for c in (MONTH, *FACT_COLUMNS[1:])]
+    month_no = F.regexp_replace(MONTH, "-", "").cast("int")
+    # Each month's keys follow those of the month before.
+    keyed = add_row_number(loaded.checkpoint(), in_month, FACT_COLUMNS[0], bucket_on=month_no)
+    return wh.append_loads(keyed.select(*FACT_COLUMNS, MONTH), MONTH)
 
 
 def late_product_outcomes(wh: Warehouse, feeds: dict[str, DataFrame]) -> DataFrame:

@@ -2,18 +2,17 @@
 
 Storage layout under one root folder (a shared file system or object store):
 
+    commits/                             which of the folders below are in force
     staging/<feed>/                      one Parquet table per feed
     dimensions/<name>/snapshot=<id>/     every dimension load writes a new snapshot
-    fact_sales/order_year=<y>/           append-only fact, partitioned by order year
-    rejected_lines/run=<id>/             lines a fact load dropped, with reasons
+    fact_sales/load=<id>/order_year=<y>/ every fact load adds a folder
+    rejected_lines/load=<id>/            lines a fact load dropped, with reasons
     reports/<job>-<id>/                  step reports of the load jobs
 
-A dimension is published by writing a complete new snapshot and then pointing
-its catalog table at it (``ALTER TABLE ... SET LOCATION``), so readers never see
-a half-written dimension and a failed load leaves the previous one in place. The
-fact is a view beside those tables, so the whole star can be queried in SQL.
-Fact appends go through Spark's file commit protocol: a stopped job leaves no
-committed file behind, and a rerun skips line ids that are already stored.
+A load writes new folders and then commits them, so readers never see a half-written
+table, and a failed load leaves the previous state in place. The catalog's tables follow
+each commit, so that the star can also be queried in SQL; the commits, not the catalog,
+say what is stored, so every application finds the same keys.
 """
 
 from __future__ import annotations
@@ -21,22 +20,23 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.cleansing import weight_in_grams_exact
-from starmart.operators.checks import Limit, check_column_limits, orphan_rows
-from starmart.operators.upsert import UpsertConflict, conflicting_keys
+from starmart.operators.checks import Limit, check_column_limits
+from starmart.operators.upsert import UpsertConflict, conflicting_keys, max_key
 from starmart.plans import dimensions as D
+from starmart.plans.commits import CommitLog
 from starmart.plans.facts import (
     Dimensions,
-    fact_rows,
+    judged_fact_rows,
     key_fact_rows,
-    rejected_order_lines,
+    load_counts,
+    rejected_lines,
     with_order_year,
 )
-from starmart.schemas import FACT_STORAGE_SCHEMA, STAGING_ORDER
+from starmart.schemas import FACT_STORAGE_SCHEMA, STAGING_ORDER, STAGING_SCHEMAS
 from starmart.sources.feeds import read_staged, scan_source, stage_table
 
 
@@ -81,45 +81,56 @@ class Warehouse:
     def staged_feeds(self) -> dict[str, DataFrame]:
         return {f: self.staged(f) for f in STAGING_ORDER}
 
-    # ------------------------------------------------------------ dimensions
     def _table(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def _published(self, name: str) -> tuple[int, str] | None:
-        """Number and folder of the current snapshot, from the list kept beside the snapshots.
+    def register_staging(self, feed: str) -> None:
+        """Makes a staged feed a typed table of the catalog."""
+        table = self._table(f"staging_{feed}")
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STAGING_SCHEMAS[feed])
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{self.staging_path(feed)}'")
+        self.spark.catalog.refreshTable(table)
 
-        The list lies in the warehouse's own folder, so every application finds the same
-        snapshot, whatever catalog it has.
-        """
-        try:
-            rows = self.spark.read.schema("number long, path string").parquet(f"{self.root}/dimensions/{name}/published")
-            last = rows.orderBy(F.col("number").desc()).first()
-        except AnalysisException as missing:
-            if "PATH_NOT_FOUND" not in str(missing):
-                raise
-            return None
-        return (last.number, last.path) if last else None
+    # ------------------------------------------------------------ stored tables
+    @property
+    def log(self) -> CommitLog:
+        return CommitLog(self.spark, self.root)
+
+    def reset(self) -> None:
+        """Starts the warehouse anew: no dimensions, no fact. Earlier commits and their files stay."""
+        last = self.log.last()
+        self.log.commit({name: [] for name in last.tables}, run=f"reset-{_run_id()}", loads=-last.load_no)
+        for name in last.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._table(name)}")
+
+    def write_snapshot(self, name: str, df: DataFrame) -> str:
+        """Stores rows in a folder of their own, which is not in force before it is committed."""
+        folder = f"dimensions/{name}/snapshot={_run_id()}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        return folder
+
+    def read_snapshot(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{folder}")
 
     def dimension(self, name: str) -> DataFrame | None:
-        current = self._published(name)
-        return self.spark.read.parquet(f"{self.root}/{current[1]}") if current else None
+        folders = self.log.last().tables.get(name)
+        return self.read_snapshot(folders[0]) if folders else None
 
     def publish_dimension(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as a new snapshot, then switch the table to it. Returns rows."""
-        snapshot = f"dimensions/{name}/snapshot={_run_id()}"
-        path = f"{self.root}/{snapshot}"
-        earlier = self._published(name)
-        df.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path).count()
-        number = earlier[0] + 1 if earlier else 1
-        self.spark.createDataFrame([(number, snapshot)], "number long, path string").coalesce(1) \
-            .write.mode("append").parquet(f"{self.root}/dimensions/{name}/published")
-        if self.spark.catalog.tableExists(self._table(name)):
-            self.spark.sql(f"ALTER TABLE {self._table(name)} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {self._table(name)}")
+        folder = self.write_snapshot(name, df)
+        self.log.commit({name: [folder]})
+        self.register(name, folder)
+        return self.read_snapshot(folder).count()
+
+    def register(self, name: str, folder: str) -> None:
+        """Points the catalog's table at the folder."""
+        table, path = self._table(name), f"{self.root}/{folder}"
+        if self.spark.catalog.tableExists(table):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(table)
         else:
-            self.spark.sql(f"CREATE TABLE {self._table(name)} USING parquet LOCATION '{path}'")
-        return written
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
 
     def dimensions(self) -> Dimensions:
         dims = {n: self.dimension(n) for n in
@@ -131,25 +142,61 @@ class Warehouse:
                           dims["dim_sales_person"], dims["dim_territory"])
 
     # ------------------------------------------------------------ fact
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fact_sales"
-
     def fact(self) -> DataFrame | None:
-        """The stored fact (with its ``order_year`` column), or None before the first load."""
-        try:
-            df = self.spark.read.schema(FACT_STORAGE_SCHEMA).parquet(self.fact_path)
-            df.limit(0).collect()
-            return df
-        except AnalysisException:
-            return None
-
-    def append_fact(self, rows: DataFrame) -> None:
-        with_order_year(rows).write.mode("append").partitionBy("order_year").parquet(
-            self.fact_path
-        )
-        if not self.spark.catalog.tableExists(self._table("fact_sales")):
-            self.spark.sql(f"CREATE VIEW {self._table('fact_sales')} AS SELECT * FROM parquet.`{self.fact_path}`")
+        """The stored fact (with ``load_no`` and ``order_year``), or None before the first load."""
+        folders = self.log.last().tables.get("fact_sales")
+        return self.read_fact(folders) if folders else None
+
+    def read_fact(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(FACT_STORAGE_SCHEMA).option("basePath", f"{self.root}/fact_sales").parquet(
+            *(f"{self.root}/{folder}" for folder in folders))
+
+    def write_fact(self, rows: DataFrame, load_no: int) -> str:
+        """Stores fact rows in a folder of their own, which is not in force before it is committed."""
+        folder = f"fact_sales/load={_run_id()}"
+        with_order_year(rows).withColumn("load_no", F.lit(load_no)).write.partitionBy("order_year").parquet(
+            f"{self.root}/{folder}")
+        return folder
+
+    def append_fact(self, rows: DataFrame, run: str | None = None, counts: dict[str, int] | None = None) -> None:
+        """Adds the rows as one load; ``run`` names it, so that a retry can tell that it has ended."""
+        last = self.log.last()
+        folder = self.write_fact(rows, last.load_no + 1)
+        self.log.commit({"fact_sales": [*last.tables.get("fact_sales", []), folder]}, run, 1, counts)
+        self.register_fact([folder])
+
+    def append_loads(self, rows: DataFrame, run: str) -> int:
+        """Adds several loads at once: one for each value of the column ``run``, in its order. Returns their number."""
+        last, batch = self.log.last(), _run_id()
+        load = F.concat(F.lit(f"{batch}-"), F.col(run))
+        number = F.dense_rank().over(Window.orderBy(run)) + last.load_no
+        loads = rows.select(run).distinct().withColumn("load_no", number).checkpoint()
+        with_order_year(rows.join(F.broadcast(loads), run)).withColumn("load", load).drop(run) \
+            .write.mode("append").partitionBy("load", "order_year").parquet(f"{self.root}/fact_sales")
+        names = [r[0] for r in loads.orderBy("load_no").select(run).collect()]
+        folders = [f"fact_sales/load={batch}-{name}" for name in names]
+        stored = last.tables.get("fact_sales", [])
+        for i, name in enumerate(names, start=1):
+            self.log.commit({"fact_sales": [*stored, *folders[:i]]}, name, 1)
+        self.register_fact(folders)
+        return len(names)
+
+    def register_fact(self, added: list[str]) -> None:
+        """Adds the folders' partitions to the catalog's fact table, which is created on first use."""
+        table = self._table("fact_sales")
+        if not self.spark.catalog.tableExists(table):
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_STORAGE_SCHEMA)
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (load, order_year) "
+                           f"LOCATION '{self.root}/fact_sales'")
+            added = self.log.last().tables["fact_sales"]
+        for folder in added:
+            load = folder.rsplit("=", 1)[1]
+            years = [r[0] for r in self.read_fact([folder]).select("order_year").distinct().collect()]
+            parts = " ".join(
+                f"PARTITION (load = '{load}', order_year = {'null' if y is None else y}) LOCATION "
+                f"'{self.root}/{folder}/order_year={'__HIVE_DEFAULT_PARTITION__' if y is None else y}'" for y in years)
+            if parts:
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
 
     # ------------------------------------------------------------ reports
     def write_report(self, job: str, report: DataFrame) -> str:
@@ -269,52 +316,35 @@ def load_territory_step(wh: Warehouse, feeds: dict[str, DataFrame]) -> int:
     return wh.publish_dimension("dim_territory", D.load_dim_territory(territories, current))
 
 
-@dataclass
-class FactLoadResult:
-    rows_written: int
-    rows_rejected: int
-    rejected_path: str
-
-
 def load_fact_step(
-    wh: Warehouse,
-    details: DataFrame,
-    headers: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
-    dims: Dimensions | None = None,
-) -> FactLoadResult:
-    """Append the new lines to the fact, after key and reference checks.
-
-    The new rows are computed against the stored fact and checkpointed before
-    the append, because evaluating them after it would see their own rows.
-    Rejected lines are written beside the fact with their reasons.
+    wh: Warehouse, details: DataFrame, headers: DataFrame, dims: Dimensions | None = None, run: str | None = None,
+) -> dict[str, int]:
+    """Append the new lines to the fact. Returns the counts of :func:`load_counts`.
+
+    All lines are judged in one pass, which is stored first: rows evaluated after the
+    append would see themselves in the fact. The rejected lines are stored with their
+    reasons in the same commit. A run that has committed under the name ``run`` is not
+    repeated, so that a retry loads no line without an id twice.
     """
-    dims = dims or wh.dimensions()
-    existing = wh.fact()
-    # Stored once: key assignment reads the new rows three times.
-    rows = fact_rows(details, headers, dims, existing).checkpoint()
-    start = 0
-    if existing is not None:
-        start = existing.agg(F.max("fact_sales_order_detail_key")).first()[0] or 0
-    keyed = key_fact_rows(rows, int(start)).checkpoint()
-    # Reference check: every required key resolves, optional keys exist when set.
-    for column, dim, key in (
-        ("product_key", dims.product, "product_key"),
-        ("customer_key", dims.customer, "customer_key"),
-        ("sales_person_key", dims.sales_person, "sales_person_key"),
-        ("territory_key", dims.territory, "territory_key"),
-    ):
-        if orphan_rows(keyed, column, dim, key).limit(1).count():
-            raise CheckFailed(f"fact rows refer to missing {column} values")
-    written = keyed.count()
-    if written:
-        wh.append_fact(keyed)
-    rejected = rejected_order_lines(details, headers, products, customers)
-    rejected_path = f"{wh.root}/rejected_lines/run={_run_id()}"
-    rejected.write.parquet(rejected_path)
-    n_rejected = wh.spark.read.parquet(rejected_path).count()
-    return FactLoadResult(written, n_rejected, rejected_path)
+    done = wh.log.counts_of(run) if run else None
+    if done is not None:
+        return done
+    judged = judged_fact_rows(details, headers, dims or wh.dimensions(), wh.fact()).checkpoint()
+    changes, counts = store_load(wh, judged)
+    wh.log.commit(changes, run, 1, counts)
+    wh.register_fact(changes["fact_sales"][-1:])
+    return counts
+
+
+def store_load(wh: Warehouse, judged: DataFrame) -> tuple[dict[str, list[str]], dict[str, int]]:
+    """Writes a load's fact rows, keyed above those in force, and its rejected lines, for a commit to come."""
+    last, stored = wh.log.last(), wh.fact()
+    start = max_key(stored, "fact_sales_order_detail_key") if stored is not None else 0
+    fact = wh.write_fact(key_fact_rows(judged.where(F.col("reason").isNull()), start), last.load_no + 1)
+    rejected = f"rejected_lines/load={_run_id()}"
+    rejected_lines(judged).withColumn("load_no", F.lit(last.load_no + 1)).write.parquet(f"{wh.root}/{rejected}")
+    added = {"fact_sales": fact, "rejected_lines": rejected}
+    return {name: [*last.tables.get(name, []), folder] for name, folder in added.items()}, load_counts(judged)
 
 
 def load_warehouse(wh: Warehouse, feeds: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -351,11 +381,8 @@ def load_warehouse(wh: Warehouse, feeds: dict[str, DataFrame] | None = None) ->
 
 
 def _fact_step_counts(wh: Warehouse, feeds: dict[str, DataFrame]) -> tuple[int, int]:
-    result = load_fact_step(
-        wh, feeds["order_detail"], feeds["order_header"], feeds["product"],
-        feeds["individual_customer"],
-    )
-    return result.rows_written, result.rows_rejected
+    counts = load_fact_step(wh, feeds["order_detail"], feeds["order_header"])
+    return counts["rows_written"], counts["rows_rejected"]
 
 
 REFRESH_REPORT_SCHEMA = "phase string, step_name string, position int, status string, rows bigint"

@@ -46,12 +46,12 @@ def _warehouse(spark: SparkSession, label: str) -> W.Warehouse:
     return W.Warehouse.create(spark, new_run_folder(spark, label))
 
 
-def _publish_dimensions(wh: W.Warehouse, star: Star) -> Dimensions:
+def _publish_dimensions(wh: W.Warehouse, f: dict[str, DataFrame]) -> Dimensions:
     """Store the four dimensions as a first load would build them (no width gate)."""
-    wh.publish_dimension("dim_customer", star.dim_customer)
-    wh.publish_dimension("dim_product", star.dim_product)
-    wh.publish_dimension("dim_sales_person", star.dim_sales_person)
-    wh.publish_dimension("dim_territory", star.dim_territory)
+    wh.publish_dimension("dim_customer", D.load_dim_customer(f["individual_customer"], f["customer_address"]))
+    wh.publish_dimension("dim_product", D.load_dim_product(f["product"], f["product_subcategory"], f["product_category"]))
+    wh.publish_dimension("dim_sales_person", D.load_dim_sales_person(f["sales_person"]))
+    wh.publish_dimension("dim_territory", D.load_dim_territory(f["sales_territory"]))
     return wh.dimensions()
 
 
@@ -326,52 +326,37 @@ def _stored_fact(wh: W.Warehouse) -> DataFrame:
 
 def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load of every order line into an empty, stored fact."""
-    star = _star(spark, source_dir)
-    wh = _warehouse(spark, "fact_sales")
-    dims = _publish_dimensions(wh, star)
-    f = star.feeds
-    W.load_fact_step(wh, f["order_detail"], f["order_header"], f["product"],
-                     f["individual_customer"], dims)
+    wh, f = _warehouse(spark, "fact_sales"), read_feeds(spark, source_dir)
+    W.load_fact_step(wh, f["order_detail"], f["order_header"], _publish_dimensions(wh, f))
     return _stored_fact(wh)
 
 
 def load_fact_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """A load of the lines modified before 2013, then a load of all lines."""
-    star = _star(spark, source_dir)
-    wh = _warehouse(spark, "fact_incremental")
-    dims = _publish_dimensions(wh, star)
-    f = star.feeds
-    details = f["order_detail"]
+    wh, f = _warehouse(spark, "fact_incremental"), read_feeds(spark, source_dir)
+    dims, details = _publish_dimensions(wh, f), f["order_detail"]
     first = details.filter(F.col("modified_date") < F.lit("2013-01-01").cast("timestamp_ntz"))
     for batch in (first, details):
-        W.load_fact_step(wh, batch, f["order_header"], f["product"], f["individual_customer"],
-                         dims)
+        W.load_fact_step(wh, batch, f["order_header"], dims)
     return _stored_fact(wh)
 
 
 def resume_fact_load_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
     """A load that committed only the lower half of orders, then a full rerun."""
-    star = _star(spark, source_dir)
-    wh = _warehouse(spark, "fact_resume")
-    dims = _publish_dimensions(wh, star)
-    f = star.feeds
-    details = f["order_detail"]
+    wh, f = _warehouse(spark, "fact_resume"), read_feeds(spark, source_dir)
+    dims, details = _publish_dimensions(wh, f), f["order_detail"]
     bounds = details.agg(F.min("sales_order_id"), F.max("sales_order_id")).first()
-    middle = (bounds[0] + bounds[1]) // 2
-    partial = details.filter(F.col("sales_order_id") <= middle)
+    partial = details.filter(F.col("sales_order_id") <= (bounds[0] + bounds[1]) // 2)
     for batch in (partial, details):
-        W.load_fact_step(wh, batch, f["order_header"], f["product"], f["individual_customer"],
-                         dims)
+        W.load_fact_step(wh, batch, f["order_header"], dims)
     return wh.fact().select("sales_order_detail_id", "sales_order_id", "product_key",
                             "customer_key", "line_total", "total_due")
 
 
 def monthly_incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replays the line history as one incremental load per month of modified date."""
-    star = _star(spark, source_dir)
-    wh = _warehouse(spark, "fact_replay")
-    dims = _publish_dimensions(wh, star)
-    replay_monthly(wh, star.feeds["order_detail"], star.feeds["order_header"], dims)
+    wh, f = _warehouse(spark, "fact_replay"), read_feeds(spark, source_dir)
+    replay_monthly(wh, f["order_detail"], f["order_header"], _publish_dimensions(wh, f))
     return wh.fact().select(
         "fact_sales_order_detail_key", "sales_order_detail_id", "sales_order_id", "product_key",
         "customer_key", "order_date_key", "line_total", "total_due",

@@ -178,7 +178,7 @@ FACT_SCHEMA = _schema(
     ("tax_amt", MONEY),
     ("total_due", MONEY),
 )
-# The stored fact carries one more column, the order year it is partitioned by.
-FACT_STORAGE_SCHEMA = T.StructType(
-    FACT_SCHEMA.fields + [T.StructField("order_year", T.IntegerType(), True)]
-)
+# The stored fact also says which load added a row, and is partitioned by load and order year.
+FACT_STORAGE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [
+    T.StructField("load_no", T.IntegerType(), True), T.StructField("load", T.StringType(), True),
+    T.StructField("order_year", T.IntegerType(), True)])

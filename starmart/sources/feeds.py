@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,16 @@ def scan_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(source_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None if the path does not exist. Any other trouble with it is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_feeds(
     spark: SparkSession, source_dir: str, names: Iterable[str] | None = None
 ) -> dict[str, DataFrame]:

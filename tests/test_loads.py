@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.warehouse import Warehouse
 from starmart.plans import warehouse as W
+from starmart.plans.replay import replay_monthly
 from starmart.schemas import STAGING_SCHEMAS
 
 TS = dt.datetime(2013, 1, 22, 9, 30)
@@ -167,3 +168,48 @@ def test_another_catalog_finds_the_published_dimension(spark, tmp_path):
     assert [tuple(r) for r in later.dimension("dim_territory").collect()] == [(1, 7)]
     later.publish_dimension("dim_territory", spark.createDataFrame([(1, 7), (2, 3)], "territory_key long, territory_id long"))
     assert first.dimension("dim_territory").count() == 2
+
+
+def test_counts_and_retry_of_a_named_run(spark, wh):
+    f = feeds(spark)
+    W.load_warehouse(wh, f)
+    lines = f["order_detail"].withColumn("sales_order_detail_id", F.col("sales_order_detail_id") + 9000)
+    counts = W.load_fact_step(wh, lines, f["order_header"], run="monday")
+    assert counts == {"rows_written": 3, "rows_rejected": 3, "null_line_ids": 1, "repeated_line_ids": 1}
+    # A retry of the run finds that it has ended, and loads the line without an id no second time.
+    assert W.load_fact_step(wh, lines, f["order_header"], run="monday") == counts
+    assert {(r.load_no, r.n) for r in wh.fact().groupBy("load_no").agg(F.count("*").alias("n")).collect()} == {(1, 3), (2, 3)}
+
+
+def test_unreadable_commits_are_an_error(spark, tmp_path):
+    """Damaged files must not pass for an empty warehouse, whose keys would start at 1 again."""
+    wh = W.Warehouse.create(spark, str(tmp_path))
+    W.load_warehouse(wh, feeds(spark))
+    for part in (tmp_path / "commits").glob("*.parquet"):
+        part.write_text("damaged for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        W.load_fact_step(wh, feeds(spark)["order_detail"], feeds(spark)["order_header"])
+
+
+def test_reset_starts_anew(spark, wh):
+    W.load_warehouse(wh, feeds(spark))
+    wh.reset()
+    assert wh.fact() is None and wh.dimension("dim_customer") is None
+    W.load_warehouse(wh, feeds(spark))
+    assert {r.load_no for r in wh.fact().collect()} == {1} and spark.table(f"{wh.database}.fact_sales").count() == 3
+
+
+def test_monthly_replay_equals_single_loads(spark, wh):
+    """Made-up lines in three months, with ids that return and one order that is never known."""
+    f = feeds(spark)
+    months = f["order_detail"].crossJoin(spark.createDataFrame([(0,), (1,), (2,)], "later int")).withColumn(
+        "modified_date", F.expr("timestamp_ntz'2013-01-22 00:00:00' + make_ym_interval(0, later)")).withColumn(
+        "sales_order_detail_id", F.expr("if(later = 2, sales_order_detail_id + 50, sales_order_detail_id)")).drop("later")
+    W.load_warehouse(wh, f | {"order_detail": months.limit(0)})
+    single = W.Warehouse.create(spark, tempfile.mkdtemp(prefix="wh-"))
+    assert replay_monthly(wh, months, f["order_header"], wh.dimensions()) == 3
+    for month in (1, 2, 3):
+        W.load_fact_step(single, months.where(F.month("modified_date") == month), f["order_header"], wh.dimensions())
+    found, expected = ([tuple(r) for r in w.fact().where("load_no > 0").drop("load", "load_no").orderBy("fact_sales_order_detail_key")
+                        .collect()] for w in (wh, single))
+    assert found == expected and len(found) == 3 + 1 + 3
