@@ -111,6 +111,11 @@ class Limit:
     max_chars: int | None = None
     below: float | None = None
 
+    def exceeded(self) -> Column:
+        """Whether a row's value does not fit; false for NULL."""
+        fits = text_length(self.value) <= self.max_chars if self.max_chars is not None else self.value < F.lit(self.below)
+        return F.coalesce(~fits, F.lit(False))
+
 
 def text_length(c: Column) -> Column:
     """Length in code points with trailing spaces ignored."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.cleansing import full_name
 from starmart.functions.measures import revenue_sum
 from starmart.operators.ordering import add_rank
 from starmart.plans.facts import FIRST_LOAD_FACT_SQL
@@ -144,3 +145,30 @@ SELECT customer_id,
          AS avg_order_value
 FROM fact GROUP BY customer_id
 """
+
+
+def golden_records(customers: DataFrame, clusters: DataFrame, headers: DataFrame) -> DataFrame:
+    """One record per person, who may have several customer ids, with the orders of all of them.
+
+    ``clusters`` (customer_id, cluster_id) names ids of one person; any other id is a person of
+    its own. Each attribute is that of the least id which has one, whatever the others come from.
+    """
+    people = customers.select(
+        "customer_id", full_name("first_name", "last_name").alias("full_name"), "email_address", "phone_number"
+    ).join(clusters.select("customer_id", "cluster_id"), "customer_id", "left").withColumn(
+        "_person", F.coalesce("cluster_id", "customer_id"))
+    first = {name: F.min(F.when(F.trim(name) != "", F.struct("customer_id", name)))[name].alias(name)
+             for name in ("full_name", "email_address", "phone_number")}
+    records = people.groupBy("_person").agg(
+        F.min("customer_id").alias("person_id"), F.array_sort(F.collect_set("customer_id")).alias("customer_ids"), *first.values())
+    # Orders are summed by id first, so that no person's orders meet in one task.
+    orders = headers.select("sales_order_id", "customer_id", "sub_total", "order_date").dropDuplicates(["sales_order_id"])
+    by_id = orders.groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.sum("sub_total").alias("order_value"), F.max("order_date").alias("last_order"))
+    by_person = people.select("customer_id", "_person").distinct().join(by_id, "customer_id").groupBy("_person").agg(
+        F.sum("orders").alias("orders"), F.sum("order_value").alias("order_value"), F.max("last_order").alias("last_order"))
+    return records.join(by_person, "_person", "left").select(
+        "person_id", "customer_ids", "full_name", "email_address", "phone_number",
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("order_value", F.lit(0)).cast("decimal(29,4)").alias("order_value"),
+        F.to_date("last_order").alias("last_order_date"))

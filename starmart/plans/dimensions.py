@@ -120,9 +120,9 @@ def flatten_product_hierarchy(
 
 
 def clean_products(
-    products: DataFrame, subcategories: DataFrame, categories: DataFrame
+    products: DataFrame, subcategories: DataFrame, categories: DataFrame, carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Product dimension attributes keyed by product_id (no surrogate key)."""
+    """Product dimension attributes keyed by product_id (no surrogate key), then the columns ``carry`` as they are."""
     flat = flatten_product_hierarchy(products, subcategories, categories)
     return flat.select(
         "product_id",
@@ -144,6 +144,7 @@ def clean_products(
         C.weight_in_grams("weight", "weight_unit_measure_code").alias("weight_in_grams"),
         F.coalesce(F.trim(F.col("_cat_name")), F.lit("Uncategorized")).alias("category_name"),
         F.coalesce(F.col("_sub_name"), F.lit("Uncategorized")).alias("sub_category_name"),
+        *carry,
     )
 
 

@@ -22,7 +22,7 @@ from starmart.functions.cleansing import clean_tracking_number
 from starmart.operators.lookups import lookup_key, new_rows_only
 from starmart.operators.ordering import add_row_number
 from starmart.operators.upsert import max_key
-from starmart.schemas import FACT_COLUMNS
+from starmart.schemas import FACT_COLUMNS, LINE_SOURCE
 
 
 @dataclass
@@ -148,13 +148,14 @@ def load_counts(judged: DataFrame) -> dict[str, int]:
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The lines that cannot load, once each, with the first reason."""
     return judged.where(F.col("reason").isNotNull()).dropDuplicates([LINE]).select(
-        "sales_order_detail_id", "sales_order_id", "product_id", "customer_id", "reason")
+        "sales_order_detail_id", "sales_order_id", "product_id", "customer_id", "reason",
+        *(c for c in LINE_SOURCE.names if c in judged.columns))
 
 
 def key_fact_rows(rows: DataFrame, start: int) -> DataFrame:
-    """Number new fact rows above ``start`` by line id, then the other columns."""
+    """Number new fact rows above ``start`` by line id, then the other columns. A line's file and number stay."""
     keyed = add_row_number(rows, list(FACT_COLUMNS[1:]), "fact_sales_order_detail_key", start=start)
-    return keyed.select(*FACT_COLUMNS)
+    return keyed.select(*FACT_COLUMNS, *(c for c in LINE_SOURCE.names if c in rows.columns))
 
 
 def load_fact_sales(

@@ -18,6 +18,7 @@ say what is stored, so every application finds the same keys.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +37,7 @@ from starmart.plans.facts import (
     rejected_lines,
     with_order_year,
 )
-from starmart.schemas import FACT_STORAGE_SCHEMA, STAGING_ORDER, STAGING_SCHEMAS
+from starmart.schemas import FACT_STORAGE_SCHEMA, LINE_SOURCE, STAGING_ORDER, STAGING_SCHEMAS
 from starmart.sources.feeds import read_staged, scan_source, stage_table
 
 
@@ -181,6 +182,14 @@ class Warehouse:
         self.register_fact(folders)
         return len(names)
 
+    def register_all(self) -> None:
+        """Brings the catalog's tables up to the last commit."""
+        for name, folders in self.log.last().tables.items():
+            if name == "fact_sales":
+                self.register_fact(folders)
+            elif folders and folders[0].startswith("dimensions/"):
+                self.register(name, folders[0])
+
     def register_fact(self, added: list[str]) -> None:
         """Adds the folders' partitions to the catalog's fact table, which is created on first use."""
         table = self._table("fact_sales")
@@ -219,8 +228,11 @@ def stage_sources(
     source_dir: str,
     warehouse: Warehouse,
     mode: str = "overwrite",
+    scan: Callable[[SparkSession, str, str], DataFrame] = scan_source,
 ) -> DataFrame:
-    """Copy the nine feeds into typed staging tables, in order.
+    """Copy the nine feeds into typed staging tables, in order; the catalog lists them.
+
+    With ``scan=scan_table``, ``source_dir`` is a database whose tables are the feeds.
 
     The first failure stops the rest; the step report is written and then
     :class:`StepFailed` is raised. Returns the report read back.
@@ -229,8 +241,9 @@ def stage_sources(
     error: Exception | None = None
     for i, feed in enumerate(STAGING_ORDER, start=1):
         try:
-            src = scan_source(spark, source_dir, feed)
+            src = scan(spark, source_dir, feed)
             stage_table(src, feed, warehouse.staging_path(feed), mode)
+            warehouse.register_staging(feed)
             rows = warehouse.staged(feed).count() if mode == "overwrite" else src.count()
             steps.append((feed, i, rows, "ok"))
         except Exception as exc:  # the report records which feed failed
@@ -329,7 +342,8 @@ def load_fact_step(
     done = wh.log.counts_of(run) if run else None
     if done is not None:
         return done
-    judged = judged_fact_rows(details, headers, dims or wh.dimensions(), wh.fact()).checkpoint()
+    source = tuple(c for c in LINE_SOURCE.names if c in details.columns)
+    judged = judged_fact_rows(details, headers, dims or wh.dimensions(), wh.fact(), source).checkpoint()
     changes, counts = store_load(wh, judged)
     wh.log.commit(changes, run, 1, counts)
     wh.register_fact(changes["fact_sales"][-1:])

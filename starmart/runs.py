@@ -25,16 +25,21 @@ from starmart.plans import dimensions as D
 from starmart.plans import feed_reports as FR
 from starmart.plans import load_history as LH
 from starmart.plans import models as MO
+from starmart.plans import order_charges as OC
+from starmart.plans import partner_extract as PX
+from starmart.plans import product_history as PH
+from starmart.plans import publish as PB
+from starmart.plans import refreshes as RF
 from starmart.plans import reports as R
 from starmart.plans import warehouse as W
 from starmart.plans.facts import Dimensions
 from starmart.plans.facts import rejected_order_lines as _rejected
 from starmart.plans.replay import late_product_outcomes, reconcile_first_load, replay_monthly
 from starmart.plans.star import Star, read_holidays
-from starmart.schemas import FACT_COLUMNS
+from starmart.schemas import FACT_COLUMNS, STAGING_ORDER
 from starmart.session import new_run_folder
 from starmart.sources import extract as X
-from starmart.sources.feeds import read_feeds, scan_source
+from starmart.sources.feeds import feed_path, read_feeds, scan_source, scan_table
 from starmart.streaming import feeds as ST
 
 
@@ -164,8 +169,8 @@ def feed_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    customers = scan_source(spark, source_dir, "individual_customer")
+def _identity_clusters(customers: DataFrame) -> DataFrame:
+    """(customer_id, cluster_id, cluster_size) of the ids that share an email address or phone number with another."""
     email = F.lower(F.regexp_replace(F.col("email_address"), r"(?U)^\s+|\s+$", ""))
     digits = F.regexp_replace(F.col("phone_number"), "[^0-9]", "")
     edges = customers.select(
@@ -183,6 +188,15 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _identity_clusters(scan_source(spark, source_dir, "individual_customer"))
+
+
+def customer_golden_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers = scan_source(spark, source_dir, "individual_customer")
+    return CU.golden_records(customers, _identity_clusters(customers), scan_source(spark, source_dir, "order_header"))
+
+
 # ------------------------------------------------------------------ extract
 
 def _extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,6 +286,18 @@ def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return _star(spark, source_dir).dim_product
 
 
+def load_dim_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The versions of each product over its deliveries, stored as a table of the warehouse."""
+    wh = _warehouse(spark, "product_history")
+    wh.publish_dimension("dim_product_history", _product_versions(spark, source_dir))
+    return wh.dimension("dim_product_history")
+
+
+def _product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ("product", "product_delivery", "product_subcategory", "product_category")
+    return PH.product_versions(*(scan_source(spark, source_dir, name) for name in names))
+
+
 # ------------------------------------------------------------------ calendar
 
 def mark_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,6 +389,57 @@ def monthly_incremental_replay(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def allocate_order_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax and freight of each order, spread over its rows in the stored fact; refuses to store shares that don't add up."""
+    wh, f = _warehouse(spark, "order_charges"), read_feeds(spark, source_dir)
+    W.load_fact_step(wh, f["order_detail"], f["order_header"], _publish_dimensions(wh, f))
+    shares = wh.read_snapshot(wh.write_snapshot("order_charges", OC.allocate_order_charges(wh.fact())))
+    if not OC.wrong_sums(shares, wh.fact()).isEmpty():
+        raise W.CheckFailed("the shares of an order do not add up to its charges")
+    return shares
+
+
+def load_partner_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact rows that came from the reseller's files, loaded after the regular order lines."""
+    wh, f = _warehouse(spark, "partner_extract"), read_feeds(spark, source_dir)
+    W.load_fact_step(wh, f["order_detail"], f["order_header"], _publish_dimensions(wh, f))
+    PX.load_extract_lines(wh, f["order_detail"], f["order_header"], _extract_lines(spark, source_dir))
+    return wh.fact().where("file_name is not null").select(
+        "file_name", "line_number", *(c for c in FACT_COLUMNS[1:] if c not in ("freight", "tax_amt")))
+
+
+def _refreshed(spark: SparkSession, source_dir: str, label: str) -> W.Warehouse:
+    """A warehouse after a run for each delivery day and a last one."""
+    wh = _warehouse(spark, label)
+    RF.refresh_by_delivery(wh, read_feeds(spark, source_dir), *(
+        scan_source(spark, source_dir, f"{name}_delivery") for name in ("customer", "product")))
+    return wh
+
+
+def refresh_warehouse_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after all deliveries, with the run that added each row."""
+    wh = _refreshed(spark, source_dir, "deliveries")
+    return RF.with_natural_keys(wh, wh.fact()).select(
+        "load_no", "sales_order_detail_id", "sales_order_id", "product_key", "product_id", "customer_key", "customer_id",
+        "sales_person_key", "territory_key", "order_date_key", "order_qty", "line_total", "total_due")
+
+
+def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _refreshed(spark, source_dir, "version_sales")
+    return PH.sales_by_version(_product_versions(spark, source_dir), RF.with_natural_keys(wh, wh.fact()))
+
+
+def publish_sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stages the feeds from a source database, loads the star without rows that are too wide, and returns the flat table."""
+    wh = _warehouse(spark, "sales_star")
+    source = f"{wh.database}_source"
+    spark.sql(f"CREATE DATABASE {source}")
+    for feed in STAGING_ORDER:
+        spark.sql(f"CREATE TABLE {source}.{feed} USING parquet LOCATION '{feed_path(source_dir, feed)}'")
+    W.stage_sources(spark, source, wh, scan=scan_table)
+    return PB.publish_star(wh, wh.staged_feeds())
+
+
 def late_arriving_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of late products: rejected in the first run, loaded in the second."""
     return late_product_outcomes(_warehouse(spark, "late_product"),

@@ -178,7 +178,9 @@ FACT_SCHEMA = _schema(
     ("tax_amt", MONEY),
     ("total_due", MONEY),
 )
+# Where an order line comes from that was read from a text file; NULL for other lines.
+LINE_SOURCE = _schema(("file_name", T.StringType()), ("line_number", T.LongType()))
 # The stored fact also says which load added a row, and is partitioned by load and order year.
-FACT_STORAGE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [
+FACT_STORAGE_SCHEMA = T.StructType(FACT_SCHEMA.fields + LINE_SOURCE.fields + [
     T.StructField("load_no", T.IntegerType(), True), T.StructField("load", T.StringType(), True),
     T.StructField("order_year", T.IntegerType(), True)])

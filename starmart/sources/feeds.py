@@ -27,6 +27,11 @@ def scan_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(source_dir, name))
 
 
+def scan_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """The same from a table of a source database."""
+    return spark.table(f"{database}.{name}")
+
+
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table, or None if the path does not exist. Any other trouble with it is an error."""
     try:

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 FEED_TABLES = (
     "individual_customer", "customer_address", "product", "product_subcategory",
     "product_category", "sales_person", "sales_territory", "order_header", "order_detail",
-    "holiday_list", "detail_extract",
+    "holiday_list", "detail_extract", "customer_delivery", "product_delivery",
 )
 
 
