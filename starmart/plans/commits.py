@@ -49,6 +49,10 @@ class CommitLog:
         row = commits.where(F.col("run") == run).first() if commits else None
         return dict(row.counts) if row else None
 
+    def tables_of(self, run: str) -> dict[str, list[str]]:
+        """The folders in force after a run that has committed."""
+        return dict(self.history().where(F.col("run") == run).first().tables)
+
     def commit(self, changes: Mapping[str, Sequence[str]], run: str | None = None, loads: int = 0,
                counts: Mapping[str, int] | None = None) -> Commit:
         """Gives the tables of `changes` new folders and leaves the others as they are."""

@@ -8,18 +8,24 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.upsert import upsert_scd1
+from starmart.operators.ordering import add_row_number
+from starmart.operators.upsert import max_key, upsert_scd1
 from starmart.plans import dimensions as D
 from starmart.plans.facts import Dimensions, judged_fact_rows
-from starmart.plans.warehouse import Warehouse, store_load
+from starmart.plans.star import order_day
+from starmart.plans.warehouse import Warehouse, store_load, store_rejected
+from starmart.schemas import FACT_COLUMNS
 
 #: The dimensions that deliveries change, with their natural and surrogate keys.
 DELIVERED = {"dim_customer": ("customer_id", "customer_key"), "dim_product": ("product_id", "product_key")}
-FIRST_LOAD, LAST_RUN = "first dimensions", "all lines"
+FIRST_LOAD, LAST_RUN, WITHDRAWN = "first dimensions", "all lines", "withdrawn "
+SUMMARY = "sales_summary"
 
 
 def delivery_days(*deliveries: DataFrame) -> list[dt.date]:
@@ -52,7 +58,7 @@ def refresh(wh: Warehouse, run: str, feeds: Mapping[str, DataFrame], delivered:
             lines: DataFrame) -> dict[str, int]:
     """One run: upserts the delivered rows of each dimension, then loads the new lines. Returns its counts.
 
-    A run that has ended before is not repeated.
+    The summary of sales follows in the same commit. A run that has ended before is not repeated.
     """
     done = wh.log.counts_of(run)
     if done is not None:
@@ -66,10 +72,32 @@ def refresh(wh: Warehouse, run: str, feeds: Mapping[str, DataFrame], delivered:
             for name in ("dim_customer", "dim_product", "dim_sales_person", "dim_territory")}
     judged = judged_fact_rows(lines, feeds["order_header"], Dimensions(*dims.values()), wh.fact()).checkpoint()
     load, counts = store_load(wh, judged)
+    summary = summarise_sales(wh.read_fact(load["fact_sales"]), Dimensions(*dims.values()))
+    changes[SUMMARY] = [wh.write_snapshot(SUMMARY, mark_changes(summary, wh.dimension(SUMMARY), wh.log.last().load_no + 1))]
     wh.log.commit(changes | load, run, 1, counts)
     return counts
 
 
+def summarise_sales(fact: DataFrame, dims: Dimensions) -> DataFrame:
+    """Sales by order month, product category and territory, as the dimensions are now."""
+    return fact.join(dims.product.select("product_key", "category_name"), "product_key") \
+        .join(dims.customer.select("customer_key", "customer_id"), "customer_key") \
+        .join(dims.territory.select("territory_key", "territory_id"), "territory_key", "left") \
+        .groupBy(F.trunc(order_day(), "month").alias("order_month"), "category_name", "territory_id").agg(
+            F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+            F.coalesce(F.sum("order_qty"), F.lit(0)).cast("long").alias("units"), F.count("*").alias("fact_rows"),
+            F.count_distinct("sales_order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"))
+
+
+def mark_changes(summary: DataFrame, before: DataFrame | None, load_no: int) -> DataFrame:
+    """The summary with ``last_load_no``: this load for rows that are new or differ, else that of the row before."""
+    if before is None:
+        return summary.withColumn("last_load_no", F.lit(load_no))
+    same = [F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")) for c in summary.columns]
+    return summary.alias("now").join(before.alias("before"), reduce(and_, same), "left").select(
+        "now.*", F.coalesce("before.last_load_no", F.lit(load_no)).alias("last_load_no"))
+
+
 def refresh_by_delivery(wh: Warehouse, feeds: Mapping[str, DataFrame], customers: DataFrame, products: DataFrame,
                         until: dt.date | None = None) -> None:
     """A run for each delivery day with the lines modified before it, then one with all lines.
@@ -89,6 +117,92 @@ def refresh_by_delivery(wh: Warehouse, feeds: Mapping[str, DataFrame], customers
     refresh(wh, LAST_RUN, feeds, {}, lines)
 
 
+def withdraw_delivery(wh: Warehouse, feeds: Mapping[str, DataFrame], customers: DataFrame, products: DataFrame, day: dt.date) -> None:
+    """Repairs the warehouse as if nothing had been delivered on ``day``, in one commit.
+
+    Dimension rows get back what the delivery overwrote and keep their keys; those that only it
+    brought go. Fact rows belong to the load that would then have added them; lines that lose
+    their product or customer join the rejected lines. Withdrawing a day again changes nothing.
+    """
+    run = f"{WITHDRAWN}{day}"
+    if wh.log.counts_of(run) is not None:
+        return
+    days = delivery_days(customers, products)
+    earlier = wh.log.history().where(F.col("run").startswith(WITHDRAWN)).select("run").collect()
+    gone = {day, *(dt.date.fromisoformat(r.run.removeprefix(WITHDRAWN)) for r in earlier)}
+    first_load = wh.log.tables_of(FIRST_LOAD)
+    changes, since = {}, {}
+    for name, rows in (("dim_customer", customers), ("dim_product", products)):
+        natural, surrogate = DELIVERED[name]
+        left, first = rows.where(~F.col("delivered_on").isin(*gone)), wh.read_snapshot(first_load[name][0])
+        changes[name] = [wh.write_snapshot(name, _restored(wh.dimension(name), first, left, name, feeds))]
+        run_no = F.array_position(F.array(*map(F.lit, days)), F.col("delivered_on")).cast("int")
+        since[natural] = first.select(natural, F.lit(0).alias("_since")).unionByName(left.select(natural, run_no.alias("_since"))) \
+            .groupBy(natural).agg(F.min("_since").alias(f"_{natural}_since"))
+    dims = Dimensions(*(wh.read_snapshot(changes[name][0]) if name in changes else wh.dimension(name)
+                        for name in ("dim_customer", "dim_product", "dim_sales_person", "dim_territory")))
+    judged = judged_fact_rows(feeds["order_detail"], feeds["order_header"], dims, carry=("modified_date",)).checkpoint()
+    rows = _loads_of_rows(judged, since, days)
+    stored = wh.fact()
+    fact = wh.write_fact(_keep_fact_keys(rows, stored), 0)
+    lost = judged.where("reason is not null").join(stored.select("sales_order_id").distinct(), "sales_order_id", "left_semi") \
+        .join(_lost_ids(wh, dims, "dim_product"), "product_id", "left").join(_lost_ids(wh, dims, "dim_customer"), "customer_id", "left") \
+        .where("lost_dim_product or lost_dim_customer")
+    rejected = store_rejected(wh, lost, wh.log.last().load_no)
+    changes[SUMMARY] = [wh.write_snapshot(SUMMARY, mark_changes(
+        summarise_sales(wh.read_fact([fact]), dims), wh.dimension(SUMMARY), wh.log.last().load_no))]
+    wh.log.commit(changes | {"fact_sales": [fact], "rejected_lines": [*wh.log.last().tables["rejected_lines"], rejected]}, run)
+
+
+def _restored(current: DataFrame, first: DataFrame, left: DataFrame, name: str, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The dimension after its first load and the deliveries that are left, with the keys that it has now."""
+    natural, surrogate = DELIVERED[name]
+    attributes = [c for c in current.columns if c not in (natural, surrogate)]
+    newest = Window.partitionBy(natural).orderBy(F.desc("delivered_on"))
+    last = cleaned(name, left.withColumn("_nth", F.row_number().over(newest)).where("_nth = 1"), feeds)
+    last = last.select(natural, F.struct(*attributes).alias("_last"))
+    first = first.select(surrogate, F.struct(*attributes).alias("_first"))
+    return current.select(surrogate, natural).join(last, natural, "left").join(first, surrogate, "left") \
+        .withColumn("_now", F.coalesce("_last", "_first")).where("_now is not null").select(surrogate, natural, "_now.*") \
+        .select(*current.columns)
+
+
+def _lost_ids(wh: Warehouse, dims: Dimensions, name: str) -> DataFrame:
+    """Ids that the stored dimension has and the repaired one has not."""
+    natural, _ = DELIVERED[name]
+    repaired = dims.customer if name == "dim_customer" else dims.product
+    return wh.dimension(name).select(natural).distinct().join(repaired, natural, "left_anti").withColumn(f"lost_{name}", F.lit(True))
+
+
+def _loads_of_rows(judged: DataFrame, since: Mapping[str, DataFrame], days: list[dt.date]) -> DataFrame:
+    """The fact rows with the load that adds each, had all runs taken place with what the dimensions now hold.
+
+    A line can load once a run sees it and knows its product and customer. Of a line id, the first
+    run that can load any of its lines counts; a line without an id loads in that run and all later ones.
+    """
+    seen = F.size(F.filter(F.array(*map(F.lit, days)), lambda day: day <= F.to_date("modified_date"))) + 1
+    rows = judged.where("reason is null")
+    for natural, runs in since.items():
+        rows = rows.join(runs, natural)
+    rows = rows.withColumn("load_no", F.greatest(seen, *(f"_{natural}_since" for natural in since)))
+    first = rows.where("sales_order_detail_id is not null").groupBy("sales_order_detail_id").agg(F.min("load_no").alias("_first"))
+    with_id = rows.join(first, "sales_order_detail_id").where("load_no = _first")
+    without_id = rows.where("sales_order_detail_id is null").withColumn(
+        "load_no", F.explode(F.sequence("load_no", F.lit(len(days) + 1))))
+    return with_id.unionByName(without_id, allowMissingColumns=True).select(*FACT_COLUMNS[1:], "load_no")
+
+
+def _keep_fact_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Fact rows with the keys that equal rows have in the stored fact; other rows follow the highest key."""
+    key, columns = FACT_COLUMNS[0], FACT_COLUMNS[1:]
+    nth = F.row_number().over(Window.partitionBy("_row").orderBy("load_no"))
+    known = stored.select("load_no", key, F.xxhash64(*columns).alias("_row")).withColumn("_nth", nth).drop("load_no")
+    matched = rows.withColumn("_row", F.xxhash64(*columns)).withColumn("_nth", nth).join(known, ["_row", "_nth"], "left") \
+        .drop("_row", "_nth").checkpoint()
+    new = add_row_number(matched.where(F.col(key).isNull()).drop(key), list(columns), key, start=max_key(stored, key))
+    return matched.where(F.col(key).isNotNull()).unionByName(new).select(*FACT_COLUMNS, "load_no")
+
+
 def with_natural_keys(wh: Warehouse, fact: DataFrame) -> DataFrame:
     """Fact rows with the ``product_id`` and ``customer_id`` that their keys have in the dimensions."""
     for name, (natural, surrogate) in DELIVERED.items():
@@ -131,3 +245,42 @@ LEFT JOIN (SELECT sales_order_detail_id, min(load_no) AS load_no FROM loadable G
   ON f.sales_order_detail_id = l.sales_order_detail_id
 WHERE l.sales_order_detail_id IS NULL OR l.load_no = f.load_no
 """
+
+# DuckDB statement of the summary of sales after all deliveries: that of every run, with the last run that changed a row.
+SALES_SUMMARY_SQL = f"""
+WITH fact AS ({REFRESHED_FACT_SQL}),
+runs AS (
+  SELECT CAST(row_number() OVER (ORDER BY delivered_on) AS INTEGER) AS run_no, delivered_on AS until
+  FROM (SELECT delivered_on FROM customer_delivery UNION SELECT delivered_on FROM product_delivery)
+  UNION ALL SELECT CAST(count(DISTINCT delivered_on) + 1 AS INTEGER), DATE '9999-12-31'
+  FROM (SELECT delivered_on FROM customer_delivery UNION SELECT delivered_on FROM product_delivery)
+),
+states AS (
+  SELECT product_id, DATE '0001-01-01' AS since, product_subcategory_id FROM product
+  UNION ALL SELECT product_id, delivered_on, product_subcategory_id FROM product_delivery
+),
+categories AS (
+  SELECT r.run_no, s.product_id, coalesce(trim(c.name, ' '), 'Uncategorized') AS category_name
+  FROM (SELECT r.run_no, s.product_id, arg_max(struct_pack(id := s.product_subcategory_id), s.since).id AS product_subcategory_id
+        FROM runs r JOIN states s ON s.since <= r.until GROUP BY ALL) s
+  JOIN runs r USING (run_no) LEFT JOIN product_subcategory USING (product_subcategory_id)
+  LEFT JOIN product_category c USING (product_category_id)
+),
+summaries AS (
+  SELECT r.run_no, date_trunc('month', strptime(CAST(f.order_date_key AS VARCHAR), '%Y%m%d'))::DATE AS order_month, c.category_name,
+         t.territory_id, CAST(coalesce(sum(line_total), 0) AS DECIMAL(28,2)) AS revenue, CAST(coalesce(sum(order_qty), 0) AS BIGINT) AS units,
+         count(*) AS fact_rows, count(DISTINCT f.sales_order_id) AS orders, count(DISTINCT f.customer_id) AS customers
+  FROM fact f JOIN runs r ON f.load_no <= r.run_no JOIN categories c ON c.run_no = r.run_no AND c.product_id = f.product_id
+  LEFT JOIN (SELECT DISTINCT sales_order_id, territory_id FROM order_header) h USING (sales_order_id)
+  LEFT JOIN sales_territory t ON t.territory_id = h.territory_id GROUP BY ALL
+),
+compared AS (
+  SELECT *, struct_pack(revenue, units, fact_rows, orders, customers) IS DISTINCT FROM lag(struct_pack(revenue, units, fact_rows, orders, customers)) OVER w
+            OR lag(run_no) OVER w IS DISTINCT FROM run_no - 1 AS changed
+  FROM summaries WINDOW w AS (PARTITION BY order_month, category_name, territory_id ORDER BY run_no)
+)
+SELECT s.order_month, s.category_name, s.territory_id, s.revenue, s.units, s.fact_rows, s.orders, s.customers, max(c.run_no) AS last_load_no
+FROM summaries s JOIN compared c ON c.changed AND c.category_name = s.category_name AND c.order_month IS NOT DISTINCT FROM s.order_month
+  AND c.territory_id IS NOT DISTINCT FROM s.territory_id
+WHERE s.run_no = (SELECT max(run_no) FROM runs) GROUP BY ALL
+"""

@@ -153,9 +153,13 @@ class Warehouse:
             *(f"{self.root}/{folder}" for folder in folders))
 
     def write_fact(self, rows: DataFrame, load_no: int) -> str:
-        """Stores fact rows in a folder of their own, which is not in force before it is committed."""
+        """Stores fact rows in a folder of their own, which is not in force before it is committed.
+
+        They belong to the load ``load_no``, unless they have a column that says otherwise.
+        """
         folder = f"fact_sales/load={_run_id()}"
-        with_order_year(rows).withColumn("load_no", F.lit(load_no)).write.partitionBy("order_year").parquet(
+        rows = rows if "load_no" in rows.columns else rows.withColumn("load_no", F.lit(load_no))
+        with_order_year(rows).write.partitionBy("order_year").parquet(
             f"{self.root}/{folder}")
         return folder
 
@@ -355,12 +359,17 @@ def store_load(wh: Warehouse, judged: DataFrame) -> tuple[dict[str, list[str]],
     last, stored = wh.log.last(), wh.fact()
     start = max_key(stored, "fact_sales_order_detail_key") if stored is not None else 0
     fact = wh.write_fact(key_fact_rows(judged.where(F.col("reason").isNull()), start), last.load_no + 1)
-    rejected = f"rejected_lines/load={_run_id()}"
-    rejected_lines(judged).withColumn("load_no", F.lit(last.load_no + 1)).write.parquet(f"{wh.root}/{rejected}")
-    added = {"fact_sales": fact, "rejected_lines": rejected}
+    added = {"fact_sales": fact, "rejected_lines": store_rejected(wh, judged, last.load_no + 1)}
     return {name: [*last.tables.get(name, []), folder] for name, folder in added.items()}, load_counts(judged)
 
 
+def store_rejected(wh: Warehouse, judged: DataFrame, load_no: int) -> str:
+    """Writes the lines that cannot load, with their reasons, for a commit to come."""
+    folder = f"rejected_lines/load={_run_id()}"
+    rejected_lines(judged).withColumn("load_no", F.lit(load_no)).write.parquet(f"{wh.root}/{folder}")
+    return folder
+
+
 def load_warehouse(wh: Warehouse, feeds: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load customer, product, salesperson and territory dimensions, then the fact.
 

@@ -424,6 +424,23 @@ def refresh_warehouse_by_delivery(spark: SparkSession, source_dir: str) -> DataF
         "sales_person_key", "territory_key", "order_date_key", "order_qty", "line_total", "total_due")
 
 
+def refresh_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The summary of sales by month, category and territory after all deliveries."""
+    return _refreshed(spark, source_dir, "sales_summary").dimension(RF.SUMMARY)
+
+
+def withdraw_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after all deliveries and the withdrawal of the third day's, if there is one."""
+    wh = _refreshed(spark, source_dir, "withdrawal")
+    deliveries = [scan_source(spark, source_dir, f"{name}_delivery") for name in ("customer", "product")]
+    for day in RF.delivery_days(*deliveries)[2:3]:
+        RF.withdraw_delivery(wh, read_feeds(spark, source_dir), *deliveries, day)
+    return wh.fact().join(wh.dimension("dim_product").select("product_key", "product_id", "list_price"), "product_key") \
+        .join(wh.dimension("dim_customer").select("customer_key", "customer_id", "full_name", "phone_number"), "customer_key") \
+        .select("load_no", "sales_order_detail_id", "sales_order_id", "product_key", "product_id", "list_price",
+                "customer_key", "customer_id", "full_name", "phone_number", "line_total")
+
+
 def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _refreshed(spark, source_dir, "version_sales")
     return PH.sales_by_version(_product_versions(spark, source_dir), RF.with_natural_keys(wh, wh.fact()))

@@ -32,7 +32,22 @@ def test_refreshes_go_on_in_another_application(spark, sf_dir, tmp_path):
     refreshes.refresh_by_delivery(later, *inputs)
     refreshes.refresh_by_delivery(later, *inputs)
     assert keys.items() <= {r.customer_id: r.customer_key for r in later.dimension("dim_customer").collect()}.items()
-    assert_same_rows(refreshes.with_natural_keys(later, later.fact()), duck(sf_dir), refreshes.REFRESHED_FACT_SQL, NATURAL)
+    con = duck(sf_dir)
+    assert_same_rows(refreshes.with_natural_keys(later, later.fact()), con, refreshes.REFRESHED_FACT_SQL, NATURAL)
+    assert_same_rows(later.dimension(refreshes.SUMMARY), con, refreshes.SALES_SUMMARY_SQL)
+    # A withdrawn delivery leaves the fact as if it had only named customers and products that nobody orders.
+    stored = {r.fact_sales_order_detail_key: tuple(r)[1:15] for r in later.fact().collect()}
+    later_keys = {r.customer_key: r.customer_id for r in later.dimension("dim_customer").collect()}
+    for _ in range(2):
+        refreshes.withdraw_delivery(later, *inputs, days[1])
+    for name, key in (("customer", "customer_id"), ("product", "product_id")):
+        path = f"{sf_dir}/{name}_delivery.parquet"
+        con.execute(f"CREATE OR REPLACE VIEW {name}_delivery AS SELECT * REPLACE (CASE WHEN delivered_on = '{days[1]}' "
+                    f"THEN -{key} ELSE {key} END AS {key}) FROM read_parquet('{path}')")
+    assert_same_rows(refreshes.with_natural_keys(later, later.fact()), con, refreshes.REFRESHED_FACT_SQL, NATURAL)
+    assert {r.customer_key: r.customer_id for r in later.dimension("dim_customer").collect()}.items() <= later_keys.items()
+    kept = {r.fact_sales_order_detail_key: tuple(r)[1:15] for r in later.fact().collect()}
+    assert len(kept.items() & stored.items()) >= 0.99 * len(stored) and len(kept) == later.fact().count()
 
 
 def test_product_versions(spark, sf01_dir):
