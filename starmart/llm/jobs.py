@@ -107,10 +107,11 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its log10 probability by a language model and by word frequencies.
 
-    Both learn from six sevenths of the documents.
+    Both learn from six sevenths of the documents. Documents without an id are learnt from, and scored as one.
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    held_out = LB.fold(F.col("doc_id"), 7) == 2
+    held_out = F.coalesce(LB.fold(F.col("doc_id"), 7) == 2, F.lit(False))
     train = docs.where(~held_out)
-    return WF.score_by_frequency(docs, train).join(WM.score_by_words(docs, train), "doc_id") \
+    by_words = WM.score_by_words(docs, train).withColumnRenamed("doc_id", "_id")
+    return WF.score_by_frequency(docs, train).join(by_words, F.col("doc_id").eqNullSafe(F.col("_id"))) \
         .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -42,7 +42,7 @@ def score_by_frequency(docs: DataFrame, train: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score) of each document.
 
     base_score is the log10 probability under add-one smoothed word frequencies of
-    `train`. Null texts are only an end; rows with the same id are one document.
+    `train`. Null texts are only an end; rows with the same id are one document, and so are those without one.
     """
     counts = stored(count_words(train), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -53,17 +53,17 @@ def score_by_frequency(docs: DataFrame, train: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id")
             for part in slices(batch.column("text")):
                 text, word = _tokens(part)
-                own = ids[part.first_row:part.first_row + len(part)]
+                own = ids.slice(part.first_row, len(part))
                 near = np.minimum(np.searchsorted(common, word), max(0, len(common) - 1))
                 hit = common[near] == word if len(common) else np.zeros(len(word), bool)
                 score = np.bincount(text[hit], np.log10(common_n[near[hit]] + 1.0), len(part))
                 # One row without a word for each text, then its other words.
                 rest_text, rest = text[~hit], word[~hit]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate((own, own[rest_text]))),
+                    pa.concat_arrays([own, own.take(pa.array(rest_text))]),
                     pa.concat_arrays([pa.nulls(len(part), pa.int64()), pa.array(rest.view(np.int64))]),
                     pa.array(np.concatenate((np.bincount(text, minlength=len(part)), np.zeros(len(rest), np.int64)))),
                     pa.array(np.concatenate((np.bincount(text[hit], minlength=len(part)), np.zeros(len(rest), np.int64)))),

@@ -70,3 +70,13 @@ def test_word_order_is_learnt_beyond_a_few_letters(spark):
     assert score[1] > score[2] + 0.5 and score[2] > score[3] + 0.5 and score[4] < 0
     untrained = {r.doc_id: r.score for r in WM.score_by_words(docs, train.limit(0)).collect()}
     assert untrained[4] == pytest.approx(-math.log10(256)) and untrained[1] == pytest.approx(-16 * math.log10(256))
+
+
+def test_documents_without_an_id(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "the cat"), (None, None), (1, "the cat"), (2, "")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in jobs.text_probabilities(spark, str(tmp_path)).collect()}
+    assert {i: (r.n_tokens, r.held_out) for i, r in rows.items()} == {None: (4, False), 1: (3, True), 2: (1, False)}
+    assert rows[None].score < rows[1].score < 0
+    docs.limit(0).write.parquet(str(tmp_path / "none/documents.parquet"))
+    assert jobs.text_probabilities(spark, str(tmp_path / "none")).collect() == []
