@@ -31,9 +31,13 @@ def lookup_key(
 def new_rows_only(batch: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is not yet in ``target``.
 
-    Reads only the key column of the target. A NULL key is never found, so such
-    rows always count as new.
+    Reads only the key column of the target, and of that only the range of the batch's
+    keys: a small load of recent lines skips most of what is stored. A NULL key is never
+    found, so such rows always count as new.
     """
     if target is None:
         return batch
-    return batch.join(target.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return batch
+    return batch.join(target.select(key).filter(F.col(key).between(least, greatest)), key, "left_anti")

@@ -129,19 +129,16 @@ def add_rank(
     """Competition rank: 1 + rows whose ``value`` comes strictly earlier.
 
     Ascending puts smaller values first; ``descending=True`` larger ones.
-    NULL values rank after all others.
+    NULL values rank after all others. Rows are counted per value before anything is
+    sorted, so a value that many rows share does not meet in one task.
     """
     v = F.col(value)
-    bucket_on = -v if descending else v
-    sort = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    bucketed = with_order_bucket(df, bucket_on, buckets)
-    offsets = _bucket_offsets(bucketed, F.lit(1), "_bucket_offset")
-    within = Window.partitionBy(BUCKET).orderBy(sort)
-    return (
-        bucketed.join(F.broadcast(offsets), BUCKET)
-        .withColumn(name, (F.col("_bucket_offset") + F.rank().over(within)).cast("long"))
-        .drop(BUCKET, "_bucket_offset")
-    )
+    per_value = df.groupBy(v.alias("_value")).agg(F.count("*").alias("_rows"))
+    sort = F.desc_nulls_last("_value") if descending else F.asc_nulls_last("_value")
+    bucket_on = -F.col("_value") if descending else F.col("_value")
+    up_to = add_running_sum(per_value, [sort], "_rows", "_up_to", bucket_on, buckets)
+    ranks = up_to.select("_value", (F.col("_up_to") - F.col("_rows") + 1).cast("long").alias(name))
+    return df.join(ranks, v.eqNullSafe(F.col("_value"))).drop("_value")
 
 
 def add_running_sum(

@@ -11,6 +11,7 @@ from starmart import runs
 from starmart.plans import customers as CU
 from starmart.plans import facts as FA
 from starmart.plans import feed_reports as FR
+from starmart.plans import report_statements as RS
 from starmart.plans import reports as R
 from starmart.plans.star import Star
 
@@ -66,6 +67,24 @@ def test_customer_lifetime_value(star, con):
     assert_same_rows(CU.customer_lifetime_value(star), con, CU.CUSTOMER_LIFETIME_VALUE_SQL)
 
 
+@pytest.mark.parametrize("report, sql", [
+    (lambda star: R.sales_trend(star, "quarter"), RS.SALES_TREND_QUARTERLY_SQL),
+    (R.sales_performance_by_person, RS.SALES_PERFORMANCE_BY_PERSON_SQL),
+    (R.sales_performance_by_territory, RS.SALES_PERFORMANCE_BY_TERRITORY_SQL),
+    (R.top_products_per_category, RS.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    (R.year_over_year_by_category, RS.YEAR_OVER_YEAR_BY_CATEGORY_SQL),
+    (R.order_amounts_per_month, RS.ORDER_AMOUNTS_PER_MONTH_SQL),
+    (R.salesperson_commission, RS.SALESPERSON_COMMISSION_SQL),
+    (R.weekday_weekend_revenue, RS.WEEKDAY_WEEKEND_REVENUE_SQL),
+    (R.product_margin_by_subcategory, RS.PRODUCT_MARGIN_BY_SUBCATEGORY_SQL),
+    (CU.customer_cohort_retention, RS.CUSTOMER_COHORT_RETENTION_SQL),
+    (CU.new_vs_returning_customers, RS.NEW_VS_RETURNING_CUSTOMERS_SQL),
+    (CU.rfm_segments, RS.RFM_SEGMENTS_SQL),
+])
+def test_star_reports(star, con, report, sql):
+    assert_same_rows(report(star), con, sql)
+
+
 @pytest.mark.parametrize("name, sql", [
     ("open_order_backlog", FR.OPEN_ORDER_BACKLOG_SQL),
     ("late_arriving_lines", FR.LATE_ARRIVING_LINES_SQL),
