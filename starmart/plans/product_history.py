@@ -31,6 +31,14 @@ def product_versions(products: DataFrame, deliveries: DataFrame, subcategories:
         F.lead("valid_from").over(in_time).alias("valid_to"), F.lead("_state").over(in_time).isNull().alias("is_current"), "_state.*")
 
 
+def latest_products(products: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each product as it was delivered last, or as in its feed row if it never was."""
+    others = [c for c in products.columns if c != "product_id"]
+    rows = products.withColumn("delivered_on", F.lit("0001-01-01").cast("date")).unionByName(deliveries)
+    return rows.groupBy("product_id").agg(F.max_by(F.struct(*others), "delivered_on").alias("_last")).select("product_id", "_last.*") \
+        .select(*products.columns)
+
+
 def sales_by_version(versions: DataFrame, fact: DataFrame) -> DataFrame:
     """What each version sold while it was valid, against its own list price and cost.
 

@@ -723,8 +723,9 @@ def customer_churn_prediction(spark, source_dir):
 
 
 def product_category_inference(spark, source_dir):
-    f = read_feeds(spark, source_dir, ["product", "product_subcategory"])
-    return MO.product_category_inference(f["product"], f["product_subcategory"])
+    """Subcategories for products that lack one, learned from the names that all products have after their deliveries."""
+    f = read_feeds(spark, source_dir, ["product", "product_delivery", "product_subcategory"])
+    return MO.product_category_inference(PH.latest_products(f["product"], f["product_delivery"]), f["product_subcategory"])
 
 
 def _foreign_key_sql() -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from test_loads import TS, feeds
 
 from starmart import runs
-from starmart.plans import customers, order_charges, partner_extract, product_history, publish, refreshes
+from starmart.plans import customers, models, order_charges, partner_extract, product_history, publish, refreshes
 from starmart.plans.warehouse import StepFailed, Warehouse, load_fact_step, stage_sources
 from starmart.sources.feeds import read_feeds, scan_source, scan_table
 
@@ -82,6 +82,13 @@ def test_a_returning_value_opens_a_version(spark):
                     (20, 1): (0, 0, 0, 0, None), (77, 1): (1, 1, 3, 0, None)}
 
 
+def test_delivered_names_tell_the_subcategory(spark, sf01_dir):
+    f = read_feeds(spark, sf01_dir, ["product", "product_delivery", "product_subcategory"])
+    latest = product_history.latest_products(f["product"], f["product_delivery"])
+    assert latest.count() == latest.select("product_id").distinct().count() > f["product"].count()
+    assert models.category_inference_holdout_accuracy(latest, f["product_subcategory"]) > 0.6
+
+
 def test_flat_star(spark, sf01_dir):
     assert_same_rows(runs.publish_sales_star(spark, sf01_dir), duck(sf01_dir), publish.FLAT_SALES_SQL)
 
