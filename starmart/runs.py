@@ -129,7 +129,10 @@ def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:
             L("product_name", F.col("name"), 50),
             L("product_number", F.col("product_number"), 25),
             L("color", C.normalize_color("color"), 20),
+            L("size", F.col("size"), 10),
             L("size_label", C.size_label("size", "size_unit_measure_code"), 10),
+            L("size_unit_measure_code", F.col("size_unit_measure_code"), 10),
+            L("weight_unit_measure_code", F.col("weight_unit_measure_code"), 10),
             *W.product_limits(),
         ]),
         K.check_column_limits(f["product_category"], "product_category", [
@@ -141,6 +144,7 @@ def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:
         K.check_column_limits(f["sales_territory"], "sales_territory", [
             L("territory_name", F.trim(F.col("name")), 50),
             L("country_region_code", F.trim(F.col("country_region_code")), 10),
+            L("region_group", F.trim(F.col("region_group")), 50),
         ]),
     ]
     out = parts[0]
