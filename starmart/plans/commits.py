@@ -58,7 +58,18 @@ class CommitLog:
         """Gives the tables of `changes` new folders and leaves the others as they are."""
         last = self.last()
         new = Commit(last.number + 1, last.load_no + loads, last.tables | {t: list(f) for t, f in changes.items()})
-        row = (new.number, run, new.load_no, new.tables, dict(counts or {}))
-        self.spark.createDataFrame([row], SCHEMA.rsplit(",", 1)[0]).withColumn("committed_at", F.current_timestamp()) \
-            .coalesce(1).write.mode("append").parquet(self.path)
+        self._write([(new.number, run, new.load_no, new.tables, dict(counts or {}))])
         return new
+
+    def commit_loads(self, table: str, folders: Mapping[str, str]) -> None:
+        """A commit for each run, in order, that adds the run's folder to the table; all in one file."""
+        last, rows = self.last(), []
+        stored = last.tables.get(table, [])
+        for i, (run, folder) in enumerate(folders.items(), start=1):
+            stored = [*stored, folder]
+            rows.append((last.number + i, run, last.load_no + i, last.tables | {table: stored}, {}))
+        self._write(rows)
+
+    def _write(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, SCHEMA.rsplit(",", 1)[0]).withColumn("committed_at", F.current_timestamp()) \
+            .coalesce(1).write.mode("append").parquet(self.path)

@@ -179,11 +179,10 @@ class Warehouse:
         with_order_year(rows.join(F.broadcast(loads), run)).withColumn("load", load).drop(run) \
             .write.mode("append").partitionBy("load", "order_year").parquet(f"{self.root}/fact_sales")
         names = [r[0] for r in loads.orderBy("load_no").select(run).collect()]
-        folders = [f"fact_sales/load={batch}-{name}" for name in names]
-        stored = last.tables.get("fact_sales", [])
-        for i, name in enumerate(names, start=1):
-            self.log.commit({"fact_sales": [*stored, *folders[:i]]}, name, 1)
-        self.register_fact(folders)
+        folders = {name: f"fact_sales/load={batch}-{name}" for name in names}
+        if folders:
+            self.log.commit_loads("fact_sales", folders)
+            self.register_fact(list(folders.values()))
         return len(names)
 
     def register_all(self) -> None:
@@ -202,14 +201,13 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (load, order_year) "
                            f"LOCATION '{self.root}/fact_sales'")
             added = self.log.last().tables["fact_sales"]
-        for folder in added:
-            load = folder.rsplit("=", 1)[1]
-            years = [r[0] for r in self.read_fact([folder]).select("order_year").distinct().collect()]
-            parts = " ".join(
-                f"PARTITION (load = '{load}', order_year = {'null' if y is None else y}) LOCATION "
-                f"'{self.root}/{folder}/order_year={'__HIVE_DEFAULT_PARTITION__' if y is None else y}'" for y in years)
-            if parts:
-                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
+        written = self.read_fact(added).select("load", "order_year").distinct().collect()
+        parts = " ".join(
+            f"PARTITION (load = '{load}', order_year = {'null' if year is None else year}) LOCATION "
+            f"'{self.root}/fact_sales/load={load}/order_year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}'"
+            for load, year in written)
+        if parts:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
 
     # ------------------------------------------------------------ reports
     def write_report(self, job: str, report: DataFrame) -> str:
