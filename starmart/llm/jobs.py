@@ -87,7 +87,7 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, its group of near copies and the number of texts it was linked with."""
+    """For each document, its group of near copies, named by the least id."""
     return ND.near_duplicate_groups(_table(spark, folder, "documents").select("doc_id", "text"))
 
 

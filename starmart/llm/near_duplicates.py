@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import add_columns, by_slice
@@ -30,6 +30,8 @@ ROWS = 5
 #: In buckets of up to so many texts all pairs are compared; in others, every text with the leaders,
 #: and then texts that are still in different groups.
 ALL_PAIRS = 12
+#: Texts whose sizes differ by less than about this factor are looked up together.
+SIZE_STEP = 1.04
 _SHINGLE_BITS = np.uint64(49)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -166,7 +168,9 @@ def _across_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame, simil
     passage. Ordered from the rarest, the first shingles of two similar texts have one
     in common: as many as a text may lack of the other, and one more. So only texts
     that share one of those are compared, and only if they are in different groups and
-    enough shingles follow the first common one in both texts.
+    enough shingles follow the first common one in both texts. How many follow in a text
+    bounds the size of its partners, so texts meet by shingle and size: many texts of one
+    template, too different to be similar, form no pairs.
     """
     named = buckets.where(F.col("n") > ALL_PAIRS).join(groups.withColumnRenamed("id", "rep"), "rep", "left") \
         .select("bucket", "rep", F.coalesce("component", "rep").alias("group"))
@@ -177,19 +181,28 @@ def _across_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame, simil
     first = rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")), "bucket").withColumn("rank", rank) \
         .where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1) & (F.col("n") > 1))
     rows = stored(_open(first.select("bucket", "rep", "group", "size", (F.col("size") - F.col("rank") + 1).alias("rest"))), "rare-shingles")
-    others = rows.where("group <> largest").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("rep", "group", "size", "rest")))
-    needed = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
-    alike = F.least("rest", "other_rest") >= needed
-    return rows.join(others, "bucket").where((F.col("group") != F.col("other_group")) & alike) \
+    share = similarity / (1 + similarity)
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / float(np.log(SIZE_STEP)))
+
+    # The larger text of a pair looks for smaller ones, and one of the two is outside the largest group.
+    least, most = F.greatest(F.lit(1.0), F.col("size") * similarity - 1e-3), F.least("size", F.col("rest") / share - F.col("size") + 1e-3)
+    smaller = rows.withColumn("class", size_class(F.col("size"))) \
+        .select("bucket", "class", *(F.col(c).alias(f"other_{c}") for c in ("rep", "group", "size", "rest", "largest")))
+    larger = rows.where(most >= least).withColumn("class", F.explode(F.sequence(size_class(least), size_class(most))))
+    alike = F.least("rest", "other_rest") >= (F.col("size") + F.col("other_size")) * share - 1e-6
+    pairs = [x.join(y, ["bucket", "class"]) for x, y in (
+        (larger.where("group <> largest"), smaller), (larger.where("group = largest"), smaller.where("other_group <> other_largest")))]
+    return pairs[0].union(pairs[1]).where((F.col("group") != F.col("other_group")) & alike) \
         .select(F.least("rep", "other_rep").alias("a"), F.greatest("rep", "other_rep").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, group_id, n_links): each document's group, named by its least id.
+    """(doc_id, group_id): each document's group, named by its least id.
 
-    n_links counts the similar texts that the document's text was linked with. Texts
-    with the same words, in order, are one text. Documents without words, and with
+    Texts with the same words, in order, are one text. Documents without words, and with
     them null and empty texts, are groups of their own; rows without an id are left out,
     and repeated ids are one document with the group of the least of its texts.
     """
@@ -198,20 +211,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                    .agg(F.min("doc_id").alias("rep"), F.any_value("bands").alias("bands")), "texts")
     buckets = _shared_buckets(texts)
     sets = stored(_shingle_sets(docs, buckets.select("rep").distinct(), doc_id, text), "shingles")
-    links = stored(_similar(stored(_candidates(buckets), "candidates"), sets, similarity), "links")
+    links = _similar(stored(_candidates(buckets), "candidates"), sets, similarity)
     groups = stored(linked_components(links.select("a", "b")), "groups")
     across = _across_groups(buckets, groups, sets, similarity)
     added = stored(_similar(stored(across, "candidates-across"), sets, similarity), "links-across")
-    links = links.union(added)
     groups = linked_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(added.select("a", "b")))
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     named = stored(texts.select("words_a", "words_b", F.col("rep").alias("id")).join(groups, "id", "left")
-                   .join(degree, "id", "left").select("words_a", "words_b", F.coalesce("component", "id").alias("group_id"),
-                                                      F.coalesce("n_links", F.lit(0)).alias("n_links")), "text-groups")
+                   .select("words_a", "words_b", F.coalesce("component", "id").alias("group_id")), "text-groups")
     found = signed.select("doc_id", "words_a", "words_b", F.size("bands").alias("n")).join(named, ["words_a", "words_b"], "left")
-    return found.select("doc_id", F.when(F.col("n") > 0, F.col("group_id")).otherwise(F.col("doc_id")).alias("group_id"),
-                        F.coalesce("n_links", F.lit(0)).alias("n_links")) \
-        .groupBy("doc_id").agg(F.min("group_id").alias("group_id"), F.max("n_links").alias("n_links"))
+    return found.select("doc_id", F.when(F.col("n") > 0, F.col("group_id")).otherwise(F.col("doc_id")).alias("group_id")) \
+        .groupBy("doc_id").agg(F.min("group_id").alias("group_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

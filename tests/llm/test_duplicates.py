@@ -121,3 +121,14 @@ def test_copies_that_repeat_a_line_are_found(spark):
         rows += [(2 * pair, " ".join(words[:400])), (2 * pair + 1, " ".join(words[:400] + words[400:] * 50))]
     groups = ND.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.group_id for r in groups} == {i: i // 2 * 2 for i in range(40)}
+
+
+def test_texts_of_one_template_form_no_pairs(spark):
+    """Texts that share four fifths of their words, in one piece, are too different to be near copies."""
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(170)]
+    rows = [(i, " ".join(template + [f"w{rng.randint(0, 10**9)}" for _ in range(37)])) for i in range(300)]
+    rows += [(1000 + i, text.replace("t7 ", "t8 ")) for i, text in rows[:5]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in ND.near_duplicate_groups(docs).collect()}
+    assert groups == {i: i % 1000 for i in groups}
