@@ -14,7 +14,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import add_columns, by_slice, keep_where
@@ -104,6 +104,11 @@ def _scan(docs: DataFrame, windows: Windows, text: str) -> DataFrame:
     return add_columns(docs, "n_words long, hit_spans array<array<long>>, items array<string>", compute)
 
 
+def count_words(text: Column) -> Column:
+    """The number of words of a benchmark item; null for a null text."""
+    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                        item_text: str = "text", length: int = 10, windows_at_once: int = WINDOWS_AT_ONCE) -> DataFrame:
     """`docs` with n_words, n_hit, items and hit_spans.
@@ -120,7 +125,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     docs = docs.drop("hit_spans", "items", "n_hit")
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("string").alias("t")) \
         .where("t is not null").distinct()
-    n = items.select(F.sum(F.regexp_count("t", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
+    n = items.select(F.sum(count_words(F.col("t")))).first()[0] or 0
     blocks = max(1, math.ceil(n / windows_at_once))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("t"), F.lit(blocks)) == block).collect()

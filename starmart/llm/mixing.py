@@ -9,19 +9,22 @@ to the driver. All steps are Spark's own functions.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored
 
-#: Most frequent words of the labelled texts, by which domains are told apart.
-VOCABULARY = 2_000
+#: Up to so many words of the labelled texts are sent to every executor; more are joined by a shuffle.
+WORDS_SENT = 1_000_000
 SMOOTHING = 0.5
 STEPS = 60
 #: A rate formula of so many steps is written out before it grows further.
 STORED_EVERY = 10
 TOLERANCE = 1e-4
+_LOG = logging.getLogger(__name__)
 _BREAKS = r"[^\p{L}\p{N}]+"
 
 
@@ -30,14 +33,13 @@ def _words(text: str) -> Column:
 
 
 def word_weights(labelled: DataFrame, domains: list[str], text: str = "text", label: str = "domain") -> DataFrame:
-    """(word, w0, w1, ...): the log probability of the VOCABULARY commonest words in each domain."""
+    """(word, w0, w1, ...): the log probability of each word of the labelled texts in each domain."""
     counts = [F.count(F.when(F.col(label) == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)]
-    common = labelled.where(F.col(label).isin(domains)).select(label, F.explode(_words(text)).alias("word")) \
-        .where("word <> ''").groupBy("word").agg(*counts) \
-        .orderBy(sum(F.col(f"n{i}") for i in range(len(domains))).desc(), "word").limit(VOCABULARY)
-    totals = common.agg(*(F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"t{i}") for i in range(len(domains))))
-    return common.crossJoin(F.broadcast(totals)).select("word", *(
-        F.log((F.col(f"n{i}") + SMOOTHING) / (F.col(f"t{i}") + SMOOTHING * VOCABULARY)).alias(f"w{i}")
+    words = labelled.where(F.col(label).isin(domains)).select(label, F.explode(_words(text)).alias("word")) \
+        .where("word <> ''").groupBy("word").agg(*counts)
+    totals = words.agg(F.count("*").alias("distinct"), *(F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"t{i}") for i in range(len(domains))))
+    return words.crossJoin(F.broadcast(totals)).select("word", *(
+        F.log((F.col(f"n{i}") + SMOOTHING) / (F.col(f"t{i}") + SMOOTHING * F.col("distinct"))).alias(f"w{i}")
         for i in range(len(domains))))
 
 
@@ -52,8 +54,10 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     share = {r[0]: r[1] for r in labelled.where(F.col(label).isin(domains)).groupBy(label).count().collect()}
     prior = [float(np.log((share.get(d, 0) + 1) / (sum(share.values()) + len(domains)))) for d in domains]
     weights = stored(word_weights(labelled, domains, text, label), "domain-words")
+    if weights.count() <= WORDS_SENT:
+        weights = F.broadcast(weights)
     sums = docs.select(F.col(doc_id).alias("doc_id"), F.explode(_words(text)).alias("word")) \
-        .join(F.broadcast(weights), "word", "left").groupBy("doc_id") \
+        .join(weights, "word", "left").groupBy("doc_id") \
         .agg(F.count(F.when(F.col("word") != "", 1)).alias("n_tokens"),
              *(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"s{i}") for i in k))
     score = [F.col(f"s{i}") + prior[i] for i in k]
@@ -67,7 +71,8 @@ def fit_rates(posteriors: DataFrame, targets: list[float], total_tokens: float |
     """`posteriors`, a stored table, with rate: how often to take each document on average, 1 before fitting.
 
     `targets` are the domains' shares of `total_tokens`, by default all tokens. A
-    domain that no document can belong to stays short of its target.
+    domain that no document can belong to stays short of its target; if targets are
+    missed after STEPS steps, a warning says by how much.
     """
     k = range(len(targets))
     product = {(i, j): F.sum(F.col("n_tokens") * F.col(f"p{i}") * F.col(f"p{j}")) for i in k for j in k if i <= j}
@@ -89,6 +94,9 @@ def fit_rates(posteriors: DataFrame, targets: list[float], total_tokens: float |
         rate = F.greatest(F.lit(0.0), rate + sum(F.col(f"p{i}") * float(change[i]) for i in k))
         if step % STORED_EVERY == STORED_EVERY - 1:
             rows, rate = stored(rows.withColumn("rate", rate), "mixing-rates"), F.col("rate")
+    else:
+        if tokens:
+            _LOG.warning("Rates miss their targets by up to %.2g of all tokens", np.abs(missing).max() / wanted.sum())
     return rows.withColumn("rate", rate)
 
 

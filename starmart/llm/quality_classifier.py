@@ -13,6 +13,7 @@ whose size is that of the feature list squared, come to the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,7 @@ N_FEATURES = 2 * (len(_CLASSES) + 4) + 2
 RIDGE = 1e-3
 STEPS = 12
 BINS = 200
+_LOG = logging.getLogger(__name__)
 
 
 def _features(part: Slice) -> list[list[np.ndarray]]:
@@ -120,6 +122,8 @@ def _fit(rows: DataFrame, mean: np.ndarray, scale: np.ndarray, prior: float, n_a
             break
         slope = sums[3:3 + d] / n_all - prior * sums[3 + d:3 + 2 * d] / n_trusted + RIDGE * weights
         step = -np.linalg.solve(sums[3 + 2 * d:].reshape(d, d) / n_all + RIDGE * np.eye(d), slope)
+    else:
+        _LOG.warning("Fitting ended after %d steps, before the risk had settled", STEPS)
     return Model(mean, scale, weights, prior)
 
 
