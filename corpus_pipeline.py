@@ -15,6 +15,10 @@ from starmart.llm.storage import stored
 from starmart.session import new_run_folder
 
 
+#: A document that shares so many consecutive words with a benchmark item is left out.
+WINDOW_WORDS = 10
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out texts that are very short or repeat themselves."""
     return quality_rules.drop_low_quality(docs)
@@ -26,8 +30,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves out documents that hold passages of benchmark items."""
-    return decontamination.remove_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Leaves out documents that hold WINDOW_WORDS consecutive words of a benchmark item.
+
+    Shorter items may be common phrases, so they are only cut out of the texts.
+    """
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    n_words = decontamination.count_words(F.col("text"))
+    docs = decontamination.remove_contaminated(docs, benchmark.where(n_words >= WINDOW_WORDS), length=WINDOW_WORDS)
+    short = benchmark.where((n_words > 0) & (n_words < WINDOW_WORDS))
+    if short.isEmpty():
+        return docs
+    cut = decontamination.remove_contaminated(docs, short, whole_documents=False, length=WINDOW_WORDS)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
