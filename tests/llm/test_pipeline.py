@@ -39,6 +39,17 @@ def test_stages_in_order(spark, folder):
     assert set(texts) == {90_003, None} and texts[None].endswith("word49 [secret]")
 
 
+def test_short_benchmark_items_are_cut_out(spark, tmp_path):
+    # Made up: one item of two common words, one of twelve words.
+    item = " ".join(f"q{i}" for i in range(12))
+    spark.createDataFrame([("a", "of the"), ("b", item), ("c", None), ("d", "")], "item_id string, text string") \
+        .write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "end of the day", "en", "s", 14), (2, f"x {item} y", "en", "s", 0), (3, None, "en", "s", None)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in left} == {1: ("end  day", 8), 3: (None, None)}
+
+
 def test_run(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert rows and all(r.rate >= 0 for r in rows)
