@@ -54,7 +54,8 @@ def _grams(part: Slice, wanted: np.ndarray | None = None) -> np.ndarray:
             inside &= wanted[buckets]
         at = np.flatnonzero(inside)
         found.append(text[at] << BUCKET_BITS | buckets[at])
-    return np.unique(np.concatenate(found))
+    grams = np.sort(np.concatenate(found))  # far faster than np.unique for so many numbers
+    return grams[np.diff(grams, prepend=-1) != 0]
 
 
 def _count(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
