@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from conftest import data_dir
 
@@ -67,6 +68,27 @@ def test_repeats_match_plain_search(spark, tmp_path, job, plain, given):
     assert any(x[1] for x in want.values())
 
 
+def test_blocks_are_compared_before_all_have_come():
+    """Memory for comparing blocks does not grow with a task's texts, and each repeat is still found once."""
+    rng = np.random.default_rng(3)
+    taken = 0
+
+    def blocks():
+        nonlocal taken
+        for doc in range(100):
+            taken += 1
+            content = rng.integers(0, 400, 50)
+            yield {"core": content, "content": content, "own": content, "doc_id": np.full(50, doc), "place": np.arange(50) * 200,
+                   "n": np.ones(50, np.int64)}
+
+    tables = RP._compared(blocks(), RP.BYTE_STRINGS, at_once=1000)
+    first = next(tables)
+    assert taken < 30
+    rows = [r for t in (first, *tables) for r in t.to_pylist()]
+    assert len(rows) == 5000
+    assert len({r["content"] for r in rows if not r["known"]}) == sum(not r["known"] for r in rows) == 400
+
+
 def test_repeats_of_nothing(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     assert RP.remove_repeats(docs.limit(0), RP.WORD_PASSAGES).count() == 0
