@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from conftest import assert_same_rows, duck
 from starmart import runs
+from starmart.plans import baskets as BA
 from starmart.plans import customers as CU
 from starmart.plans import facts as FA
 from starmart.plans import feed_reports as FR
@@ -105,3 +107,15 @@ def test_feed_reports(spark, sf01_dir, con, name, sql):
 def test_feed_reports_on_odd_rows(spark, name, sql):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(getattr(runs, name)(spark, odd), duck(odd), sql)
+
+
+def test_product_pairs_in_equal_large_baskets(spark):
+    """Only pairs are counted: 30 products bought together five times form a billion larger sets."""
+    ids = "sales_order_id long, product_key long"
+    orders = [(order, product) for order in range(5) for product in range(30)] + [(5, 0), (5, 0), (6, 99), (7, 99)]
+    star = SimpleNamespace(spark=spark, fact=spark.createDataFrame(orders, ids),
+                           dim_product=spark.createDataFrame([(k, 100 + k) for k in range(100)], "product_key long, product_id long"))
+    rows = {(r.product_a, r.product_b): r for r in BA.product_pair_affinity(star).collect()}
+    assert set(rows) == {(100 + a, 100 + b) for a in range(30) for b in range(a + 1, 30)}
+    pair = rows[100, 101]
+    assert (pair.together, pair.support, pair.confidence_a_b, pair.lift) == (5, 5 / 8, 5 / 6, 5 * 8 / (6 * 5))
