@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,40 +180,28 @@ def duplicate_versions(df: DataFrame, key: str) -> DataFrame:
 # ---------------------------------------------------------------- profile
 
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, NULLs, distinct values and text lengths of every column, in one pass."""
-    aggs = [F.count("*").alias("_rows")]
-    text_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    for i, c in enumerate(df.columns):
-        col = F.col(c)
-        aggs.append(F.count_if(col.isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(col).alias(f"_d{i}"))
-        if c in text_cols:
-            aggs += [
-                F.count_if(F.trim(col) == "").alias(f"_b{i}"),
-                F.min(F.length(col)).alias(f"_lo{i}"),
-                F.max(F.length(col)).alias(f"_hi{i}"),
-                F.count_if(col.startswith(" ") | col.endswith(" ")).alias(f"_p{i}"),
-            ]
-    counted = df.agg(*aggs)
+    """Rows, NULLs, distinct values and text lengths of every column.
 
-    def text(name: str, i: int, dtype: str) -> Column:
-        return F.col(f"{name}{i}").cast(dtype)
-
-    entries = []
-    for i, c in enumerate(df.columns):
-        is_text = c in text_cols
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("_rows").cast("long").alias("rows"),
-            F.col(f"_n{i}").cast("long").alias("nulls"),
-            F.col(f"_d{i}").cast("long").alias("distinct_values"),
-            (text("_b", i, "long") if is_text else F.lit(None).cast("long")).alias("blank_values"),
-            (text("_lo", i, "int") if is_text else F.lit(None).cast("int")).alias("min_length"),
-            (text("_hi", i, "int") if is_text else F.lit(None).cast("int")).alias("max_length"),
-            (text("_p", i, "long") if is_text else F.lit(None).cast("long")).alias(
-                "padded_values"
-            ),
-        ))
-    return counted.select(F.explode(F.array(*entries)).alias("r")).select(
-        F.lit(table_name).alias("table_name"), "r.*"
-    )
+    Each column is read by itself and reduced to its distinct values first, so no task
+    holds the values of several columns.
+    """
+    profiles = [_profile_column(df, f.name, f.dataType.simpleString() == "string", table_name) for f in df.schema.fields]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _profile_column(df: DataFrame, name: str, is_text: bool, table_name: str) -> DataFrame:
+    value, times = F.col("_value"), F.col("_times")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, times)), F.lit(0)).cast("long")
+
+    text_figures = {
+        "blank_values": (rows_where(F.trim(value) == ""), "long"), "min_length": (F.min(F.length(value)), "int"),
+        "max_length": (F.max(F.length(value)), "int"),
+        "padded_values": (rows_where(value.startswith(" ") | value.endswith(" ")), "long")}
+    return df.groupBy(F.col(name).alias("_value")).agg(F.count("*").alias("_times")).agg(
+        rows_where(F.lit(True)).alias("rows"),
+        rows_where(value.isNull()).alias("nulls"),
+        F.count(value).alias("distinct_values"),
+        *((figure if is_text else F.lit(None)).cast(kind).alias(label) for label, (figure, kind) in text_figures.items()),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "*")

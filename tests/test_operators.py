@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starmart.operators.checks import profile_columns
 from starmart.operators.components import connected_components
 from starmart.operators.ordering import add_rank, add_row_number, add_running_sum, assign_surrogate_keys
 from starmart.operators.upsert import UpsertConflict, upsert_changes, upsert_scd1
@@ -155,3 +156,15 @@ def test_components_against_union_find(spark):
         for i in members:
             assert got[i] == min(members)
     assert 200 not in got
+
+
+def test_columns_are_profiled_one_at_a_time(spark, capsys):
+    rows = [(1, " a"), (1, "a"), (None, "  "), (2, None), (2, "a")]
+    profile = profile_columns(spark.createDataFrame(rows, "id long, name string"), "things")
+    assert [tuple(r) for r in profile.orderBy("column_name").collect()] == [
+        ("things", "id", 5, 1, 2, None, None, None, None), ("things", "name", 5, 1, 3, 1, 1, 2, 2)]
+    empty = profile_columns(spark.createDataFrame([], "name string"), "nothing")
+    assert [tuple(r) for r in empty.collect()] == [("nothing", "name", 0, 0, 0, 0, None, None, 0)]
+    capsys.readouterr()
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out  # which would copy each row for each column
