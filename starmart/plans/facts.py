@@ -44,6 +44,12 @@ def resolve_order_keys(headers: DataFrame, dims: Dimensions, customer_required:
     An unknown customer drops the order, unless ``customer_required`` is false: then its
     key is NULL and ``customer_id`` stays. The salesperson and territory keys are NULL on a miss.
     """
+    h = lookup_key(_order_keys(headers, dims), dims.customer, "customer_id", "customer_id", "customer_key", customer_required)
+    return h.drop(*(["customer_id"] if customer_required else []))
+
+
+def _order_keys(headers: DataFrame, dims: Dimensions) -> DataFrame:
+    """Order headers with salesperson, territory and date keys, and the id of the customer."""
     h = headers.select(
         "sales_order_id", "customer_id", "sales_person_id", "territory_id",
         calendar_date_key("order_date").alias("order_date_key"),
@@ -52,11 +58,10 @@ def resolve_order_keys(headers: DataFrame, dims: Dimensions, customer_required:
         "freight", "tax_amt",
         M.total_due("sub_total", "tax_amt", "freight").alias("total_due"),
     )
-    h = lookup_key(h, dims.customer, "customer_id", "customer_id", "customer_key", customer_required)
     h = lookup_key(h, dims.sales_person, "sales_person_id", "sales_person_id",
                    "sales_person_key", False)
     h = lookup_key(h, dims.territory, "territory_id", "territory_id", "territory_key", False)
-    return h.drop("sales_person_id", "territory_id", *(["customer_id"] if customer_required else []))
+    return h.drop("sales_person_id", "territory_id")
 
 
 def fact_rows(
@@ -117,18 +122,45 @@ def judged_fact_rows(
     come; ``product_id`` and ``customer_id`` are those of the line and its order. Store the
     result before using it twice, since the numbers may differ between evaluations.
     """
-    lines = new_rows_only(details, existing, "sales_order_detail_id").select(
+    lines = _numbered_lines(new_rows_only(details, existing, "sales_order_detail_id"), carry)
+    orders = resolve_order_keys(headers, dims, customer_required=False).withColumn("_has_header", F.lit(True))
+    return measured_lines(_judged(lines.join(orders, "sales_order_id", "left"), dims), carry)
+
+
+def _numbered_lines(details: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    return details.select(
         "sales_order_id", "sales_order_detail_id", "product_id",
         clean_tracking_number("carrier_tracking_number").alias("carrier_tracking_number"),
         "order_qty", "unit_price", "unit_price_discount", *carry,
     ).withColumn(LINE, F.monotonically_increasing_id())
-    orders = resolve_order_keys(headers, dims, customer_required=False).withColumn("_has_header", F.lit(True))
-    joined = lines.join(orders, "sales_order_id", "left")
+
+
+def lines_with_orders(details: DataFrame, headers: DataFrame, dims: Dimensions, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The lines with what their orders say, for loads that share it while customers and products change.
+
+    ``_line`` numbers the lines and ``_row`` the rows, of which an order with several headers has more.
+    Store the result before using it twice, since the numbers may differ between evaluations.
+    """
+    orders = _order_keys(headers, dims).withColumn("_has_header", F.lit(True))
+    return _numbered_lines(details, carry).join(orders, "sales_order_id", "left").withColumn("_row", F.monotonically_increasing_id())
+
+
+def judged_lines(lines: DataFrame, dims: Dimensions, existing: DataFrame | None) -> DataFrame:
+    """Those rows of :func:`lines_with_orders` that are not in the fact, with product and customer keys and ``reason``."""
+    new = new_rows_only(lines, existing, "sales_order_detail_id")
+    return _judged(lookup_key(new, dims.customer, "customer_id", "customer_id", "customer_key", False), dims)
+
+
+def _judged(joined: DataFrame, dims: Dimensions) -> DataFrame:
     joined = lookup_key(joined, dims.product, "product_id", "product_id", "product_key", False)
     reason = F.when(F.col("_has_header").isNull(), "no_header").when(F.col("product_key").isNull(), "no_product") \
         .when(F.col("customer_key").isNull(), "no_customer")
-    return _with_measures(joined.withColumn("reason", reason), "amount",
-                          (*carry, "reason", "product_id", "customer_id", LINE))
+    return joined.withColumn("reason", reason)
+
+
+def measured_lines(judged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Judged lines with the columns of the fact."""
+    return _with_measures(judged, "amount", (*carry, "reason", "product_id", "customer_id", LINE))
 
 
 def load_counts(judged: DataFrame) -> dict[str, int]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators.ordering import add_row_number
 from starmart.operators.upsert import max_key, upsert_scd1
 from starmart.plans import dimensions as D
-from starmart.plans.facts import Dimensions, judged_fact_rows
+from starmart.plans.facts import Dimensions, judged_fact_rows, judged_lines, lines_with_orders, measured_lines
 from starmart.plans.star import order_day
 from starmart.plans.warehouse import Warehouse, store_load, store_rejected
 from starmart.schemas import FACT_COLUMNS
@@ -55,14 +55,12 @@ def load_first_dimensions(wh: Warehouse, feeds: Mapping[str, DataFrame]) -> None
 
 
 def refresh(wh: Warehouse, run: str, feeds: Mapping[str, DataFrame], delivered: Mapping[str, DataFrame],
-            lines: DataFrame) -> dict[str, int]:
-    """One run: upserts the delivered rows of each dimension, then loads the new lines. Returns its counts.
+            lines: DataFrame) -> DataFrame:
+    """One run: upserts the delivered rows of each dimension, then loads the new ones of :func:`lines_with_orders`.
 
-    The summary of sales follows in the same commit. A run that has ended before is not repeated.
+    The summary of sales follows in the same commit. Returns the lines with an id that are
+    still to be loaded, since their product, customer or order is unknown.
     """
-    done = wh.log.counts_of(run)
-    if done is not None:
-        return done
     changes = {}
     for name, rows in delivered.items():
         current = wh.dimension(name)
@@ -70,12 +68,12 @@ def refresh(wh: Warehouse, run: str, feeds: Mapping[str, DataFrame], delivered:
         changes[name] = [wh.write_snapshot(name, updated.select(*current.columns))]
     dims = {name: wh.read_snapshot(changes[name][0]) if name in changes else wh.dimension(name)
             for name in ("dim_customer", "dim_product", "dim_sales_person", "dim_territory")}
-    judged = judged_fact_rows(lines, feeds["order_header"], Dimensions(*dims.values()), wh.fact()).checkpoint()
-    load, counts = store_load(wh, judged)
+    judged = judged_lines(lines, Dimensions(*dims.values()), wh.fact()).checkpoint()
+    load, counts = store_load(wh, measured_lines(judged))
     summary = summarise_sales(wh.read_fact(load["fact_sales"]), Dimensions(*dims.values()))
     changes[SUMMARY] = [wh.write_snapshot(SUMMARY, mark_changes(summary, wh.dimension(SUMMARY), wh.log.last().load_no + 1))]
     wh.log.commit(changes | load, run, 1, counts)
-    return counts
+    return judged.where("reason is not null and sales_order_detail_id is not null").dropDuplicates(["_row"]).select(*lines.columns)
 
 
 def summarise_sales(fact: DataFrame, dims: Dimensions) -> DataFrame:
@@ -106,15 +104,34 @@ def refresh_by_delivery(wh: Warehouse, feeds: Mapping[str, DataFrame], customers
     later deliveries, it goes on after the last run that has ended.
     """
     load_first_dimensions(wh, feeds)
-    lines = feeds["order_detail"]
-    for day in delivery_days(customers, products):
-        if until and day > until:
-            return
-        on_day = {name: rows for name, rows in (("dim_customer", customers), ("dim_product", products))}
-        on_day = {name: rows.where(F.col("delivered_on") == F.lit(day)) for name, rows in on_day.items()}
-        before = lines.where(F.col("modified_date") < F.lit(day).cast("timestamp_ntz"))
-        refresh(wh, f"delivery {day}", feeds, on_day, before)
-    refresh(wh, LAST_RUN, feeds, {}, lines)
+    deliveries = {"dim_customer": customers, "dim_product": products}
+    days = delivery_days(customers, products)
+    runs = [(f"delivery {day}", day) for day in days if not until or day <= until]
+    if len(runs) == len(days):
+        runs.append((LAST_RUN, None))
+    runs = [(run, day) for run, day in runs if wh.log.counts_of(run) is None]
+    if not runs:
+        return
+    lines = lines_with_orders(feeds["order_detail"], feeds["order_header"], wh.dimensions(), ("modified_date",)).checkpoint()
+    seen, waiting = None, None
+    for run, day in runs:
+        on_day = {name: rows.where(F.col("delivered_on") == F.lit(day)) for name, rows in deliveries.items()} if day else {}
+        waiting = refresh(wh, run, feeds, on_day, open_lines(lines, day, seen, waiting))
+        seen = day
+
+
+def open_lines(lines: DataFrame, day: dt.date | None, seen: dt.date | None, waiting: DataFrame | None) -> DataFrame:
+    """The lines modified before ``day`` (all if None) that a load may add after one of the lines before ``seen``.
+
+    These are the later ones, those without an id, and those that were ``waiting`` after that load.
+    Without a load before, all lines are open.
+    """
+    if day:
+        lines = lines.where(F.col("modified_date") < F.lit(day).cast("timestamp_ntz"))
+    if waiting is None:
+        return lines
+    later = F.coalesce(F.col("modified_date") >= F.lit(seen).cast("timestamp_ntz"), F.lit(True))
+    return lines.where(later | F.col("sales_order_detail_id").isNull()).unionByName(waiting)
 
 
 def withdraw_delivery(wh: Warehouse, feeds: Mapping[str, DataFrame], customers: DataFrame, products: DataFrame, day: dt.date) -> None:

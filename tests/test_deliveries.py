@@ -169,3 +169,17 @@ def test_golden_records(spark):
     found = sorted(tuple(r) for r in customers.golden_records(people, clusters, orders).collect())
     assert found == [(3, [3, 5, 9], "Ann Li", "a@x.org", "555", 2, 12, dt.date(2013, 1, 25)),
                      (4, [4], "Al ", "c@x.org", None, 1, 1, dt.date(2013, 1, 22)), (6, [6], None, None, None, 0, 0, None)]
+
+
+def test_a_refresh_looks_only_at_open_lines(spark):
+    """Lines that an earlier load has added are not joined again; late ones, waiting ones and those without an id are."""
+    may, june, july = (dt.datetime(2024, month, 2) for month in (5, 6, 7))
+    lines = spark.createDataFrame([(1, may), (2, may), (None, may), (4, june), (5, july), (6, None)],
+                                  "sales_order_detail_id long, modified_date timestamp_ntz")
+    waiting = lines.where("sales_order_detail_id = 2")
+
+    def ids(*args):
+        return sorted((r[0] or 0) for r in refreshes.open_lines(lines, *args).collect())
+    assert ids(dt.date(2024, 6, 1), None, None) == [0, 1, 2]
+    assert ids(dt.date(2024, 7, 1), dt.date(2024, 6, 1), waiting) == [0, 2, 4]
+    assert ids(None, dt.date(2024, 7, 1), waiting) == [0, 2, 5, 6]
