@@ -78,13 +78,17 @@ def refresh(wh: Warehouse, run: str, feeds: Mapping[str, DataFrame], delivered:
 
 def summarise_sales(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Sales by order month, product category and territory, as the dimensions are now."""
+    # A key stands for its customer; only keys that share a customer need to be made one.
+    customers = dims.customer.select("customer_key", "customer_id")
+    shared = customers.groupBy("customer_id").agg(F.min("customer_key").alias("_least"), F.count("*").alias("_keys")).where("_keys > 1")
+    same = customers.join(shared, "customer_id").select("customer_key", "_least")
     return fact.join(dims.product.select("product_key", "category_name"), "product_key") \
-        .join(dims.customer.select("customer_key", "customer_id"), "customer_key") \
+        .join(same, "customer_key", "left").withColumn("_customer", F.coalesce("_least", "customer_key")) \
         .join(dims.territory.select("territory_key", "territory_id"), "territory_key", "left") \
         .groupBy(F.trunc(order_day(), "month").alias("order_month"), "category_name", "territory_id").agg(
             F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
             F.coalesce(F.sum("order_qty"), F.lit(0)).cast("long").alias("units"), F.count("*").alias("fact_rows"),
-            F.count_distinct("sales_order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"))
+            F.count_distinct("sales_order_id").alias("orders"), F.count_distinct("_customer").alias("customers"))
 
 
 def mark_changes(summary: DataFrame, before: DataFrame | None, load_no: int) -> DataFrame:
