@@ -71,6 +71,18 @@ def test_stream_fact_load_matches_batch_load(spark, sf_dir, tmp_path):
         batch.filter("sales_order_detail_id is null").count()
 
 
+def test_stream_fact_load_compares_only_lines_whose_id_repeats(spark, sf_dir, tmp_path, monkeypatch):
+    folders = ST.StreamFolders(str(tmp_path))
+    monkeypatch.setattr(runs, "_stream_folders", lambda *_: folders)
+    streamed = runs.stream_fact_load(spark, sf_dir)
+    lines = scan_source(spark, sf_dir, "order_detail").where("sales_order_detail_id is not null")
+    repeated = {r[0] for r in lines.groupBy("sales_order_detail_id").count().where("count > 1").collect()}
+    assert {r[0] for r in spark.read.parquet(folders.out("repeated_ids")).select("sales_order_detail_id").collect()} == repeated
+    fact = spark.read.parquet(folders.out("fact"))
+    keys = fact.agg(F.count("*"), F.count_distinct("fact_sales_order_detail_key"), F.min("fact_sales_order_detail_key")).first()
+    assert keys[0] == keys[1] == streamed.count() and keys[2] > 0
+
+
 def test_approx_distinct_customers_within_bounds(spark, sf01_dir):
     headers = scan_source(spark, sf01_dir, "order_header")
     got = {(r.year, r.month): r.customers for r in
