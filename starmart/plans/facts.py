@@ -165,15 +165,14 @@ def measured_lines(judged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 def load_counts(judged: DataFrame) -> dict[str, int]:
     """Of a load: fact rows, rejected lines, lines without a line id, and line ids that several lines have."""
-    of_line = judged.groupBy(LINE, "sales_order_detail_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("written"), F.max(F.col("reason").isNotNull()).alias("rejected"))
-    of_id = of_line.groupBy("sales_order_detail_id").agg(
-        F.count("*").alias("lines"), F.sum("written").alias("written"), F.count_if("rejected").alias("rejected"))
     no_id = F.col("sales_order_detail_id").isNull()
-    counts = of_id.agg(
-        F.sum("written").alias("rows_written"), F.sum("rejected").alias("rows_rejected"),
-        F.sum(F.when(no_id, F.col("lines"))).alias("null_line_ids"),
-        F.count_if(~no_id & (F.col("lines") > 1)).alias("repeated_line_ids")).first()
+    # Few lines are rejected or lack an id, so only these are told apart one by one.
+    of_line = judged.where(F.col("reason").isNotNull() | no_id).groupBy(LINE).agg(
+        F.max(F.col("reason").isNotNull()).alias("rejected"), F.max(no_id).alias("no_id"))
+    of_id = judged.groupBy("sales_order_detail_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("written"), (F.min(LINE) < F.max(LINE)).alias("repeated"))
+    counts = of_id.agg(F.sum("written").alias("rows_written"), F.count_if(~no_id & F.col("repeated")).alias("repeated_line_ids")) \
+        .crossJoin(of_line.agg(F.count_if("rejected").alias("rows_rejected"), F.count_if("no_id").alias("null_line_ids"))).first()
     return {name: int(n or 0) for name, n in counts.asDict().items()}
 
 

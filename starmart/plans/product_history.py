@@ -45,7 +45,10 @@ def sales_by_version(versions: DataFrame, fact: DataFrame) -> DataFrame:
     ``fact`` has ``product_id``. An order older than the first version counts there; one without a day counts nowhere.
     """
     # An order has one day, so orders that are told apart within each day are told apart over all days.
-    daily = fact.where(F.col("order_date_key").isNotNull()).groupBy(F.col("product_id").alias("_product"), order_day().alias("_day")).agg(
+    # The rows of a product and day move once, and are summed and told apart where they then are.
+    daily = fact.where(F.col("order_date_key").isNotNull()) \
+        .select(F.col("product_id").alias("_product"), order_day().alias("_day"), "line_total", "order_qty", "sales_order_id") \
+        .repartition("_product", "_day").groupBy("_product", "_day").agg(
         F.sum("line_total").alias("_revenue"), F.sum("order_qty").alias("_units"),
         F.count_distinct("sales_order_id").alias("_orders"))
     valid = (F.col("product_id") == F.col("_product")) \

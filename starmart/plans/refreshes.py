@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.storage import stored as stored_table
 from starmart.operators.ordering import add_row_number
 from starmart.operators.upsert import max_key, upsert_scd1
 from starmart.plans import dimensions as D
@@ -26,6 +27,7 @@ from starmart.schemas import FACT_COLUMNS
 DELIVERED = {"dim_customer": ("customer_id", "customer_key"), "dim_product": ("product_id", "product_key")}
 FIRST_LOAD, LAST_RUN, WITHDRAWN = "first dimensions", "all lines", "withdrawn "
 SUMMARY = "sales_summary"
+SUMMARY_KEY = ["order_month", "category_name", "territory_id"]
 
 
 def delivery_days(*deliveries: DataFrame) -> list[dt.date]:
@@ -64,7 +66,8 @@ def refresh(wh: Warehouse, run: str, feeds: Mapping[str, DataFrame], delivered:
     changes = {}
     for name, rows in delivered.items():
         current = wh.dimension(name)
-        updated = upsert_scd1(current, cleaned(name, rows, feeds), *DELIVERED[name])
+        # Stored, so that Spark knows how few rows these are and leaves the dimension where it is.
+        updated = upsert_scd1(current, stored_table(cleaned(name, rows, feeds), "delivered-rows"), *DELIVERED[name])
         changes[name] = [wh.write_snapshot(name, updated.select(*current.columns))]
     dims = {name: wh.read_snapshot(changes[name][0]) if name in changes else wh.dimension(name)
             for name in ("dim_customer", "dim_product", "dim_sales_person", "dim_territory")}
@@ -82,13 +85,23 @@ def summarise_sales(fact: DataFrame, dims: Dimensions) -> DataFrame:
     customers = dims.customer.select("customer_key", "customer_id")
     shared = customers.groupBy("customer_id").agg(F.min("customer_key").alias("_least"), F.count("*").alias("_keys")).where("_keys > 1")
     same = customers.join(shared, "customer_id").select("customer_key", "_least")
-    return fact.join(dims.product.select("product_key", "category_name"), "product_key") \
-        .join(same, "customer_key", "left").withColumn("_customer", F.coalesce("_least", "customer_key")) \
+    # A table of its own shows Spark how small the categories are, so that the fact need not move to them.
+    categories = stored_table(dims.product.select("product_key", "category_name"), "product-categories")
+    place = [F.trunc(order_day(), "month").alias("order_month"), "territory_id"]
+    rows = fact.join(categories, "product_key").join(same, "customer_key", "left") \
         .join(dims.territory.select("territory_key", "territory_id"), "territory_key", "left") \
-        .groupBy(F.trunc(order_day(), "month").alias("order_month"), "category_name", "territory_id").agg(
-            F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
-            F.coalesce(F.sum("order_qty"), F.lit(0)).cast("long").alias("units"), F.count("*").alias("fact_rows"),
-            F.count_distinct("sales_order_id").alias("orders"), F.count_distinct("_customer").alias("customers"))
+        .select(*place, "category_name", "line_total", "order_qty", "sales_order_id", F.coalesce("_least", "customer_key").alias("_customer"))
+    figures = rows.groupBy(*SUMMARY_KEY).agg(F.sum("line_total").alias("revenue"), F.sum("order_qty").alias("units"), F.count("*").alias("fact_rows")) \
+        .unionByName(_distinct(rows, "sales_order_id", "orders"), True).unionByName(_distinct(rows, "_customer", "customers"), True)
+    kinds = {"revenue": "decimal(28,2)", "units": "long", "fact_rows": "long", "orders": "long", "customers": "long"}
+    return figures.groupBy(*SUMMARY_KEY).agg(*(F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, kind in kinds.items()))
+
+
+def _distinct(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The number of different values of a column in each row of the summary; a value moves once with all its categories."""
+    place = [c for c in SUMMARY_KEY if c != "category_name"]
+    return rows.groupBy(*place, column).agg(F.collect_set("category_name").alias("_categories")) \
+        .select(*place, F.explode("_categories").alias("category_name"), column).groupBy(*SUMMARY_KEY).agg(F.count(column).alias(name))
 
 
 def mark_changes(summary: DataFrame, before: DataFrame | None, load_no: int) -> DataFrame:
@@ -116,6 +129,8 @@ def refresh_by_delivery(wh: Warehouse, feeds: Mapping[str, DataFrame], customers
     runs = [(run, day) for run, day in runs if wh.log.counts_of(run) is None]
     if not runs:
         return
+    of_delivered = feeds["customer_address"].join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    feeds = {**feeds, "customer_address": stored_table(of_delivered, "delivered-addresses")}
     lines = lines_with_orders(feeds["order_detail"], feeds["order_header"], wh.dimensions(), ("modified_date",)).checkpoint()
     seen, waiting = None, None
     for run, day in runs:

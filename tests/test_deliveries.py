@@ -13,6 +13,7 @@ from test_loads import TS, feeds
 
 from starmart import runs
 from starmart.plans import customers, models, order_charges, partner_extract, product_history, publish, refreshes
+from starmart.plans.facts import Dimensions
 from starmart.plans.warehouse import StepFailed, Warehouse, load_fact_step, stage_sources
 from starmart.sources.feeds import read_feeds, scan_source, scan_table
 
@@ -183,3 +184,19 @@ def test_a_refresh_looks_only_at_open_lines(spark):
     assert ids(dt.date(2024, 6, 1), None, None) == [0, 1, 2]
     assert ids(dt.date(2024, 7, 1), dt.date(2024, 6, 1), waiting) == [0, 2, 4]
     assert ids(None, dt.date(2024, 7, 1), waiting) == [0, 2, 5, 6]
+
+
+def test_the_summary_copies_no_row_for_its_distinct_counts(spark):
+    """Made-up sales: an order in two categories and of two customers, a customer with two keys, and rows without day or territory."""
+    dims = Dimensions(spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "customer_key int, customer_id long"),
+                      spark.createDataFrame([(1, "Bikes"), (2, "Bikes"), (3, "Caps")], "product_key int, category_name string"), None,
+                      spark.createDataFrame([(1, 5)], "territory_key int, territory_id long"))
+    fact = spark.createDataFrame(
+        [(1, 1, 1, 1, 20130105, 2, Decimal("3.00")), (1, 2, 2, 1, 20130105, None, Decimal("1.00")), (1, 3, 3, 1, 20130105, 1, None),
+         (1, 1, 3, 1, 20130105, 1, Decimal("1.00")), (2, 1, 1, 1, 20130131, 1, Decimal("1.00")), (3, 3, 3, None, None, None, None)],
+        "sales_order_id long, product_key int, customer_key int, territory_key int, order_date_key int, order_qty int, line_total decimal(18,2)")
+    summary = refreshes.summarise_sales(fact, dims)
+    assert {tuple(r) for r in summary.collect()} == {
+        (dt.date(2013, 1, 1), "Bikes", 5, Decimal("6.00"), 4, 4, 2, 2), (dt.date(2013, 1, 1), "Caps", 5, Decimal("0.00"), 1, 1, 1, 1),
+        (None, "Caps", None, Decimal("0.00"), 0, 1, 1, 1)}
+    assert "Expand" not in summary._jdf.queryExecution().optimizedPlan().toString()
