@@ -71,7 +71,7 @@ def refresh(wh: Warehouse, run: str, feeds: Mapping[str, DataFrame], delivered:
         changes[name] = [wh.write_snapshot(name, updated.select(*current.columns))]
     dims = {name: wh.read_snapshot(changes[name][0]) if name in changes else wh.dimension(name)
             for name in ("dim_customer", "dim_product", "dim_sales_person", "dim_territory")}
-    judged = judged_lines(lines, Dimensions(*dims.values()), wh.fact()).checkpoint()
+    judged = judged_lines(lines, Dimensions(*dims.values()), _loaded_ids(lines, wh.fact())).checkpoint()
     load, counts = store_load(wh, measured_lines(judged))
     summary = summarise_sales(wh.read_fact(load["fact_sales"]), Dimensions(*dims.values()))
     changes[SUMMARY] = [wh.write_snapshot(SUMMARY, mark_changes(summary, wh.dimension(SUMMARY), wh.log.last().load_no + 1))]
@@ -79,20 +79,30 @@ def refresh(wh: Warehouse, run: str, feeds: Mapping[str, DataFrame], delivered:
     return judged.where("reason is not null and sales_order_detail_id is not null").dropDuplicates(["_row"]).select(*lines.columns)
 
 
+def _loaded_ids(lines: DataFrame, fact: DataFrame | None) -> DataFrame | None:
+    """The line ids of a load that the fact has already. They are few, so that the lines need not move to them."""
+    if fact is None:
+        return None
+    ids = lines.select("sales_order_detail_id")
+    bounds = ids.agg(F.min("sales_order_detail_id"), F.max("sales_order_detail_id")).first()
+    known = fact.select("sales_order_detail_id").where(F.col("sales_order_detail_id").between(*map(F.lit, bounds)))
+    return stored_table(known.join(ids, "sales_order_detail_id", "left_semi"), "loaded-line-ids")
+
+
 def summarise_sales(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Sales by order month, product category and territory, as the dimensions are now."""
     # A key stands for its customer; only keys that share a customer need to be made one.
     customers = dims.customer.select("customer_key", "customer_id")
     shared = customers.groupBy("customer_id").agg(F.min("customer_key").alias("_least"), F.count("*").alias("_keys")).where("_keys > 1")
-    same = customers.join(shared, "customer_id").select("customer_key", "_least")
-    # A table of its own shows Spark how small the categories are, so that the fact need not move to them.
+    # Tables of their own show Spark how small these keys and the categories are, so that the fact need not move to them.
+    same = stored_table(customers.join(shared, "customer_id").select("customer_key", "_least"), "shared-customer-keys")
     categories = stored_table(dims.product.select("product_key", "category_name"), "product-categories")
     place = [F.trunc(order_day(), "month").alias("order_month"), "territory_id"]
-    rows = fact.join(categories, "product_key").join(same, "customer_key", "left") \
-        .join(dims.territory.select("territory_key", "territory_id"), "territory_key", "left") \
-        .select(*place, "category_name", "line_total", "order_qty", "sales_order_id", F.coalesce("_least", "customer_key").alias("_customer"))
+    rows = fact.join(categories, "product_key").join(dims.territory.select("territory_key", "territory_id"), "territory_key", "left") \
+        .select(*place, "category_name", "line_total", "order_qty", "sales_order_id", "customer_key")
+    buyers = rows.join(same, "customer_key", "left").withColumn("_customer", F.coalesce("_least", "customer_key"))
     figures = rows.groupBy(*SUMMARY_KEY).agg(F.sum("line_total").alias("revenue"), F.sum("order_qty").alias("units"), F.count("*").alias("fact_rows")) \
-        .unionByName(_distinct(rows, "sales_order_id", "orders"), True).unionByName(_distinct(rows, "_customer", "customers"), True)
+        .unionByName(_distinct(rows, "sales_order_id", "orders"), True).unionByName(_distinct(buyers, "_customer", "customers"), True)
     kinds = {"revenue": "decimal(28,2)", "units": "long", "fact_rows": "long", "orders": "long", "customers": "long"}
     return figures.groupBy(*SUMMARY_KEY).agg(*(F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, kind in kinds.items()))
 
@@ -159,6 +169,9 @@ def withdraw_delivery(wh: Warehouse, feeds: Mapping[str, DataFrame], customers:
     Dimension rows get back what the delivery overwrote and keep their keys; those that only it
     brought go. Fact rows belong to the load that would then have added them; lines that lose
     their product or customer join the rejected lines. Withdrawing a day again changes nothing.
+
+    Only lines of customers and products that the delivery may have brought are judged anew,
+    with those that share a line id with them; all other fact rows stay as they are.
     """
     run = f"{WITHDRAWN}{day}"
     if wh.log.counts_of(run) is not None:
@@ -167,27 +180,61 @@ def withdraw_delivery(wh: Warehouse, feeds: Mapping[str, DataFrame], customers:
     earlier = wh.log.history().where(F.col("run").startswith(WITHDRAWN)).select("run").collect()
     gone = {day, *(dt.date.fromisoformat(r.run.removeprefix(WITHDRAWN)) for r in earlier)}
     first_load = wh.log.tables_of(FIRST_LOAD)
-    changes, since = {}, {}
+    changes, since, brought = {}, {}, {}
     for name, rows in (("dim_customer", customers), ("dim_product", products)):
         natural, surrogate = DELIVERED[name]
         left, first = rows.where(~F.col("delivered_on").isin(*gone)), wh.read_snapshot(first_load[name][0])
         changes[name] = [wh.write_snapshot(name, _restored(wh.dimension(name), first, left, name, feeds))]
         run_no = F.array_position(F.array(*map(F.lit, days)), F.col("delivered_on")).cast("int")
+        # Only what the first load did not know may have come with this delivery. Stored, so that Spark knows how little it is.
+        new = rows.where(F.col("delivered_on") == F.lit(day)).select(natural).distinct().join(first, natural, "left_anti")
+        brought[natural] = stored_table(new, "brought-ids")
         since[natural] = first.select(natural, F.lit(0).alias("_since")).unionByName(left.select(natural, run_no.alias("_since"))) \
             .groupBy(natural).agg(F.min("_since").alias(f"_{natural}_since"))
     dims = Dimensions(*(wh.read_snapshot(changes[name][0]) if name in changes else wh.dimension(name)
                         for name in ("dim_customer", "dim_product", "dim_sales_person", "dim_territory")))
-    judged = judged_fact_rows(feeds["order_detail"], feeds["order_header"], dims, carry=("modified_date",)).checkpoint()
+    orders = stored_table(feeds["order_header"].join(brought["customer_id"], "customer_id", "left_semi").select("sales_order_id").distinct(),
+                          "touched-orders")
+    named = {"product_id": brought["product_id"], "sales_order_id": orders}
+    shared = stored_table(_shared_line_ids(feeds["order_detail"], named), "shared-line-ids")
+    details = stored_table(_with_any(feeds["order_detail"], named | {"sales_order_detail_id": shared}), "touched-lines")
+    headers = stored_table(feeds["order_header"].join(details.select("sales_order_id").distinct(), "sales_order_id", "left_semi"), "touched-headers")
+    judged = judged_fact_rows(details, headers, dims, carry=("modified_date",)).checkpoint()
     rows = _loads_of_rows(judged, since, days)
-    stored = wh.fact()
-    fact = wh.write_fact(_keep_fact_keys(rows, stored), 0)
-    lost = judged.where("reason is not null").join(stored.select("sales_order_id").distinct(), "sales_order_id", "left_semi") \
+    stored, folders = wh.fact(), wh.log.last().tables["fact_sales"]
+    keys = {surrogate: stored_table(wh.dimension(name).join(brought[natural], natural, "left_semi").select(surrogate), "brought-keys")
+            for name, (natural, surrogate) in DELIVERED.items()} | {"sales_order_detail_id": shared}
+    before = stored_table(_with_any(stored, keys), "touched-fact-rows")
+    # Folders without such rows stay in force as they are.
+    changed = [f"fact_sales/load={r.load}" for r in before.select("load").distinct().collect()]
+    fact = _keep_fact_keys(rows, before, max_key(stored, FACT_COLUMNS[0]))
+    if changed:
+        fact = _with_any(wh.read_fact(changed), keys, negate=True).drop("load", "order_year").unionByName(fact, allowMissingColumns=True)
+    folders = [*(f for f in folders if f not in changed), wh.write_fact(fact, 0)]
+    lost = judged.where("reason is not null") \
         .join(_lost_ids(wh, dims, "dim_product"), "product_id", "left").join(_lost_ids(wh, dims, "dim_customer"), "customer_id", "left") \
         .where("lost_dim_product or lost_dim_customer")
-    rejected = store_rejected(wh, lost, wh.log.last().load_no)
+    lost = stored_table(lost, "lost-lines")
+    loaded = stored.select("sales_order_id").join(lost.select("sales_order_id").distinct(), "sales_order_id", "left_semi").distinct()
+    rejected = store_rejected(wh, lost.join(loaded, "sales_order_id", "left_semi"), wh.log.last().load_no)
     changes[SUMMARY] = [wh.write_snapshot(SUMMARY, mark_changes(
-        summarise_sales(wh.read_fact([fact]), dims), wh.dimension(SUMMARY), wh.log.last().load_no))]
-    wh.log.commit(changes | {"fact_sales": [fact], "rejected_lines": [*wh.log.last().tables["rejected_lines"], rejected]}, run)
+        summarise_sales(wh.read_fact(folders), dims), wh.dimension(SUMMARY), wh.log.last().load_no))]
+    wh.log.commit(changes | {"fact_sales": folders, "rejected_lines": [*wh.log.last().tables["rejected_lines"], rejected]}, run)
+
+
+def _with_any(rows: DataFrame, values: Mapping[str, DataFrame], negate: bool = False) -> DataFrame:
+    """The rows that have one of the distinct ``values`` in the column of that name; with ``negate``, the others."""
+    columns, found = rows.columns, F.lit(False)
+    for column, wanted in values.items():
+        rows = rows.join(wanted.select(column, F.lit(True).alias(f"_has_{column}")), column, "left")
+        found = found | F.col(f"_has_{column}").isNotNull()
+    return rows.where(~found if negate else found).select(*columns)
+
+
+def _shared_line_ids(details: DataFrame, named: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids that a line with one of the ``named`` values shares with another line, of which a load takes only the first."""
+    repeated = details.where("sales_order_detail_id is not null").groupBy("sales_order_detail_id").count().where("count > 1")
+    return _with_any(details, named).select("sales_order_detail_id").distinct().join(repeated, "sales_order_detail_id", "left_semi")
 
 
 def _restored(current: DataFrame, first: DataFrame, left: DataFrame, name: str, feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -228,14 +275,14 @@ def _loads_of_rows(judged: DataFrame, since: Mapping[str, DataFrame], days: list
     return with_id.unionByName(without_id, allowMissingColumns=True).select(*FACT_COLUMNS[1:], "load_no")
 
 
-def _keep_fact_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fact rows with the keys that equal rows have in the stored fact; other rows follow the highest key."""
+def _keep_fact_keys(rows: DataFrame, stored: DataFrame, highest: int) -> DataFrame:
+    """Fact rows with the keys that equal rows have in the stored ones; other rows follow the ``highest`` key."""
     key, columns = FACT_COLUMNS[0], FACT_COLUMNS[1:]
     nth = F.row_number().over(Window.partitionBy("_row").orderBy("load_no"))
     known = stored.select("load_no", key, F.xxhash64(*columns).alias("_row")).withColumn("_nth", nth).drop("load_no")
     matched = rows.withColumn("_row", F.xxhash64(*columns)).withColumn("_nth", nth).join(known, ["_row", "_nth"], "left") \
         .drop("_row", "_nth").checkpoint()
-    new = add_row_number(matched.where(F.col(key).isNull()).drop(key), list(columns), key, start=max_key(stored, key))
+    new = add_row_number(matched.where(F.col(key).isNull()).drop(key), list(columns), key, start=highest)
     return matched.where(F.col(key).isNotNull()).unionByName(new).select(*FACT_COLUMNS, "load_no")
 
 

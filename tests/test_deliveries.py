@@ -200,3 +200,28 @@ def test_the_summary_copies_no_row_for_its_distinct_counts(spark):
         (dt.date(2013, 1, 1), "Bikes", 5, Decimal("6.00"), 4, 4, 2, 2), (dt.date(2013, 1, 1), "Caps", 5, Decimal("0.00"), 1, 1, 1, 1),
         (None, "Caps", None, Decimal("0.00"), 0, 1, 1, 1)}
     assert "Expand" not in summary._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_withdrawal_judges_only_what_the_delivery_brought(spark, tmp_path):
+    """Made-up deliveries: a product, withdrawn later, whose line shares its id with a line of a customer who comes the next day."""
+    f, wh = feeds(spark), Warehouse.create(spark, str(tmp_path))
+    f["order_detail"] = f["order_detail"].union(spark.createDataFrame(
+        [(501, 5021, None, 1, 10, Decimal("10.00"), Decimal("0"), None, TS)], f["order_detail"].schema))
+    days = [dt.date(2013, month, 1) for month in (2, 3)]
+    product, customer = (f[name].limit(1).withColumns({key: F.lit(new).cast("long"), "delivered_on": F.lit(day)}) for name, key, new, day in (
+        ("product", "product_id", 30, days[0]), ("individual_customer", "customer_id", 9, days[1])))
+    refreshes.refresh_by_delivery(wh, f, customer, product)
+
+    def rows():
+        return {r.fact_sales_order_detail_key: (r.load_no, r.sales_order_detail_id, r.sales_order_id) for r in wh.fact().collect()}
+    before, folders = rows(), wh.log.last().tables["fact_sales"]
+    loaded = [(1, 5001, 500), (1, 5001, 500), (2, 5011, 501), *((n, None, 500) for n in (1, 2, 3))]
+    assert sorted(before.values(), key=str) == sorted([*loaded, (1, 5021, 502)], key=str)
+    refreshes.withdraw_delivery(wh, f, customer, product, days[0])
+    after = rows()
+    assert sorted(after.values(), key=str) == sorted([*loaded, (2, 5021, 501)], key=str)
+    assert set(before.items()) - set(after.items()) == {(k, v) for k, v in before.items() if v[1] == 5021}
+    rejected = spark.read.parquet(f"{tmp_path}/{wh.log.last().tables['rejected_lines'][-1]}")
+    assert [(r.sales_order_detail_id, r.sales_order_id, r.reason) for r in rejected.collect()] == [(5021, 502, "no_product")]
+    # Loads without any of these lines are not written anew.
+    assert set(folders[1:]) < set(wh.log.last().tables["fact_sales"])
